@@ -80,11 +80,16 @@ def merge_stacked(facts: Sequence[DataFrame], by: Sequence[str], measures: Seque
     ``presence`` each input also contributes a flag ``__side<i>`` telling
     whether that side had a row in the group.
     """
+    types = {}
+    for f in facts:
+        for m in measures:
+            if m in f.columns and m not in types:
+                types[m] = f.schema[m].dataType
     padded = []
     for i, f in enumerate(facts):
         cols = [F.col(c) for c in by]
         for m in measures:
-            cols.append(F.col(m).alias(m) if m in f.columns else F.lit(0).alias(m))
+            cols.append(F.col(m).alias(m) if m in f.columns else F.lit(0).cast(types[m]).alias(m))
         if presence:
             for j in range(len(facts)):
                 cols.append(F.lit(i == j).alias(f"__side{j}"))

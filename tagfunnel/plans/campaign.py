@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tagfunnel.functions import (
     bare_sale_key,
+    money_sum,
     campaign_aging_bucket,
     normalize_brand,
     nz,
@@ -299,7 +300,7 @@ def campaign_scorecard(performance: DataFrame, sends: DataFrame, invoices: DataF
     ``Rolling`` where present; a NULL master gets zero sales.
     """
     totals = performance.groupBy("Master_Campaign_Name").agg(
-        F.sum("Lead").alias("L"), F.sum("Cost").alias("C"))
+        F.sum("Lead").alias("L"), money_sum(F.col("Cost")).alias("C"))
     keys = campaign_rollup(sends).select("utm_key", "Master_Campaign_Name", "Sent_Date")
     lines = _keyed(invoices).join(keys, "utm_key")
     month_end = F.last_day(F.col("Sent_Date"))
@@ -353,7 +354,7 @@ def control_totals(aging: DataFrame) -> DataFrame:
     return aging.agg(
         F.sum("Lead").cast("long").alias("total_lead"),
         F.sum("Sale").cast("long").alias("total_sale"),
-        F.sum("Revenue").cast("double").alias("total_revenue"),
+        money_sum(F.col("Revenue")).alias("total_revenue"),
     )
 
 
@@ -397,7 +398,7 @@ def master_campaign_leaderboard(performance: DataFrame, k: int = 20) -> DataFram
     per_master = performance.where(F.col("Master_Campaign_Name").isNotNull()) \
         .groupBy("Master_Campaign_Name").agg(
             F.count(F.lit(1)).alias("keys"), F.sum("Lead").alias("Lead"), F.sum("Sale").alias("Sale"),
-            F.sum("Revenue").alias("Revenue"), F.sum("Cost").alias("Cost"))
+            money_sum(F.col("Revenue")).alias("Revenue"), money_sum(F.col("Cost")).alias("Cost"))
     top = per_master.orderBy(F.col("Revenue").desc(), F.col("Master_Campaign_Name").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("Revenue").desc(), F.col("Master_Campaign_Name").asc()))
     return top.select(
