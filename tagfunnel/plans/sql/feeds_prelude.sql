@@ -86,4 +86,53 @@ campaign_rollup AS (
         CAST(sum(CAST(Cost AS DECIMAL(38, 6))) AS DOUBLE) AS Cost
     FROM sends_clean
     GROUP BY utm_key
+),
+lead_events AS (
+    SELECT *, CAST(date_trunc('month', Lead_Date) AS DATE) AS ev_month,
+        CASE WHEN lower(regexp_replace(Marketing_Source, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) = 'gupshup' THEN 'WhatsApp'
+             WHEN lower(regexp_replace(Marketing_Source, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) IN ('whatsapp', 'whtsapp')
+                  AND NOT (lower(regexp_replace(Marketing_Source, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) = 'whatsapp'
+                           AND lower(regexp_replace(Marketing_Medium, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) = 'whatsapp') THEN 'WhatsApp'
+             WHEN lower(regexp_replace(Marketing_Source, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) IN ('email', 'emailer', 'newsletter')
+                  OR lower(regexp_replace(Marketing_Medium, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) IN ('email', 'emailer', 'newsletter') THEN 'Email'
+             WHEN lower(Marketing_Source) LIKE '%rcs%' OR lower(Marketing_Medium) LIKE '%rcs%' THEN 'RCS'
+             WHEN lower(Marketing_Source) LIKE '%push%' THEN 'Push Notification' END AS ev_channel
+    FROM leads_clean WHERE Lead_Date IS NOT NULL
+),
+sale_events AS (
+    SELECT *, CAST(date_trunc('month', Invoice_Date) AS DATE) AS ev_month,
+        CASE WHEN lower(regexp_replace(marketing_source, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) = 'gupshup' THEN 'WhatsApp'
+             WHEN lower(regexp_replace(marketing_source, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) IN ('whatsapp', 'whtsapp')
+                  AND NOT (lower(regexp_replace(marketing_source, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) = 'whatsapp'
+                           AND lower(regexp_replace(marketing_medium, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) = 'whatsapp') THEN 'WhatsApp'
+             WHEN lower(regexp_replace(marketing_source, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) IN ('email', 'emailer', 'newsletter')
+                  OR lower(regexp_replace(marketing_medium, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) IN ('email', 'emailer', 'newsletter') THEN 'Email'
+             WHEN lower(marketing_source) LIKE '%rcs%' OR lower(marketing_medium) LIKE '%rcs%' THEN 'RCS'
+             WHEN lower(marketing_source) LIKE '%push%' THEN 'Push Notification' END AS ev_channel,
+        Invoice_number || '_' || COALESCE(Invoice_model_number, 'NA') AS sk
+    FROM invoices_clean
+),
+monthly_kpis AS (
+    SELECT sa.Month, strftime(sa.Month, '%b''%y') AS Month_Label, sa.Channel, sa.Sent, sa.Delivered,
+        sa.Opened, sa.Clicked, sa.Cost, CAST(f.Lead AS BIGINT) AS Lead, CAST(f.Sale AS BIGINT) AS Sale,
+        CAST(f.Revenue AS DOUBLE) AS Revenue
+    FROM (
+        SELECT ev_month, ev_channel, sum(Lead) AS Lead, sum(Sale) AS Sale, sum(Revenue) AS Revenue FROM (
+            SELECT ev_month, ev_channel, count(DISTINCT Lead_Id) AS Lead, 0 AS Sale, CAST(0 AS DECIMAL(38, 6)) AS Revenue
+            FROM lead_events WHERE ev_channel IS NOT NULL GROUP BY ALL
+            UNION ALL
+            SELECT ev_month, ev_channel, 0, count(DISTINCT sk), sum(CAST(Invoice_billing_amount AS DECIMAL(38, 6)))
+            FROM sale_events WHERE ev_channel IS NOT NULL AND Invoice_Date IS NOT NULL GROUP BY ALL
+        ) GROUP BY ALL
+    ) f
+    LEFT JOIN (
+        SELECT CAST(date_trunc('month', Sent_Date_clean) AS DATE) AS Month,
+            CASE WHEN lower(Channel) LIKE '%gupshup%' OR lower(Channel) LIKE '%whatsapp%' THEN 'WhatsApp'
+                 WHEN lower(Channel) LIKE '%email%' THEN 'Email' WHEN lower(Channel) LIKE '%rcs%' THEN 'RCS'
+                 WHEN lower(Channel) LIKE '%push%' THEN 'Push Notification' END AS Channel,
+            CAST(sum(Sent) AS BIGINT) AS Sent, CAST(sum(Delivered) AS BIGINT) AS Delivered,
+            CAST(sum(Open_Count) AS BIGINT) AS Opened, CAST(sum(Click_Count) AS BIGINT) AS Clicked,
+            CAST(sum(CAST(Cost AS DECIMAL(38, 6))) AS DOUBLE) AS Cost
+        FROM sends_clean GROUP BY ALL
+    ) sa ON f.ev_month = sa.Month AND f.ev_channel = sa.Channel
 )
