@@ -1,0 +1,15 @@
+"""Structured Streaming jobs over landing folders of feed files."""
+
+from tagfunnel.streaming.pipelines import (
+    stream_message_log,
+    streaming_campaign_performance,
+    streaming_hourly_reads,
+    streaming_lead_state,
+    streaming_message_dedup,
+    streaming_read_rate,
+)
+
+__all__ = [
+    "stream_message_log", "streaming_campaign_performance", "streaming_hourly_reads",
+    "streaming_lead_state", "streaming_message_dedup", "streaming_read_rate",
+]
