@@ -68,6 +68,22 @@ def campaign_performance(sends: DataFrame, leads: DataFrame, invoices: DataFrame
     return joined.withColumn("ROAS", ratio(F.col("Revenue"), F.col("Cost"))).select(*PERFORMANCE_COLUMNS)
 
 
+def _campaigns_with_events(campaigns: DataFrame, events: DataFrame) -> DataFrame:
+    """``campaigns LEFT JOIN events`` on the key, written as an inner join plus the unmatched campaigns.
+
+    With the small campaign table as the preserved side of a left join, Spark
+    could neither broadcast it nor split a hot key's partition of the large
+    event table. The inner join can do both, and the campaigns without events
+    come from an anti join against the distinct event keys, a small
+    aggregate, with NULL event columns.
+    """
+    matched = events.join(campaigns, "utm_key")
+    event_keys = events.select("utm_key").distinct()
+    unmatched = campaigns.join(event_keys, "utm_key", "left_anti")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in events.schema.fields if f.name != "utm_key"]
+    return matched.unionByName(unmatched.select(*campaigns.columns, *nulls))
+
+
 def campaign_aging(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """Leads, sales and revenue of each campaign by days since its first send.
 
@@ -80,7 +96,7 @@ def campaign_aging(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> D
     campaigns = campaign_rollup(sends).select("utm_key", *DIMS)
 
     def side(events: DataFrame, date_col: str) -> DataFrame:
-        joined = campaigns.join(_keyed(events), "utm_key", "left")
+        joined = _campaigns_with_events(campaigns, _keyed(events))
         label, order = campaign_aging_bucket(F.datediff(F.col(date_col), F.col("Sent_Date")))
         return joined.withColumns({"Aging_Bucket": label, "Bucket_Order": order})
 
