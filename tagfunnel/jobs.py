@@ -26,8 +26,26 @@ from tagfunnel.sources.feeds import INVOICES, LEADS, MESSAGES, SENDS, Feeds, fee
 from tagfunnel.sources.store import TableStore, work_dir
 
 
+def _paths(data_dir: str) -> tuple[str, str, str]:
+    return feed_path(data_dir, SENDS), feed_path(data_dir, LEADS), feed_path(data_dir, INVOICES)
+
+
 def _clean(spark: SparkSession, data_dir: str) -> Cleaned:
-    return Cleaned.from_feeds(Feeds(spark, data_dir))
+    """Cleaned feeds of a data folder, parsed once and stored, then read as typed Parquet.
+
+    The cleaned tables are kept per state of the input files (path, size and
+    modification time), so every report of that state reads them instead of
+    parsing the raw text again, and a changed feed file is cleaned anew. A
+    malformed ``Sent_Date`` or ``created`` fails here, before any report.
+    """
+    paths = _paths(data_dir)
+    state = R.run_id_for(spark, list(paths), "cleaned")
+    store = R.RunStore(spark, work_dir(spark, "cleaned"))
+    feeds = Feeds(spark, data_dir)
+    sends = store.write(state, "sends_clean", clean_sends(feeds.sends))
+    leads = store.write(state, "leads_clean", clean_leads(feeds.leads))
+    invoices = store.write(state, "invoices_clean", clean_invoices(feeds.invoices))
+    return Cleaned(sends, leads, invoices)
 
 
 def _store(spark: SparkSession, data_dir: str) -> TableStore:
@@ -191,9 +209,6 @@ def revenue_share_cost_allocation(spark: SparkSession, data_dir: str) -> DataFra
 
 # Refresh ------------------------------------------------------------------------------------
 
-def _paths(data_dir: str) -> tuple[str, str, str]:
-    return feed_path(data_dir, SENDS), feed_path(data_dir, LEADS), feed_path(data_dir, INVOICES)
-
 
 def refresh_all_reports(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Rebuild and publish all fifteen stored tables; (table_name, row_count) per table."""
