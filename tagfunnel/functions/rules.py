@@ -121,6 +121,28 @@ def monthly_aging_bucket(lag: Column) -> tuple[Column, Column]:
     return _bucket(lag, MONTHLY_AGING, ("Old Campaign", 0), ("D30+", 5), ("Old Campaign", 0))
 
 
+def conversion_period(event_date: Column, anchor_date: Column, rule: str) -> Column:
+    """``Current`` or ``Rolling`` label of an event against an anchor date, under one of three rules.
+
+    - ``lead_month`` (anchor: the lead's creation day): Current when both fall
+      in one calendar month, else Rolling, also when either is NULL.
+    - ``month_end`` (anchor: the key's first send): Current up to the last day
+      of the anchor's month, Rolling after it, NULL when either is NULL.
+    - ``send_month`` (anchor: a send day): Current in the send month, Rolling
+      in a later month, NULL for an earlier month or a missing date.
+    """
+    if rule == "lead_month":
+        same = month_start(event_date) == month_start(anchor_date)
+        return F.when(same, F.lit("Current")).otherwise(F.lit("Rolling"))
+    if rule == "month_end":
+        end = F.last_day(anchor_date)
+        return F.when(event_date <= end, F.lit("Current")).when(event_date > end, F.lit("Rolling"))
+    if rule == "send_month":
+        ev, anchor = month_start(event_date), month_start(anchor_date)
+        return F.when(ev == anchor, F.lit("Current")).when(ev > anchor, F.lit("Rolling"))
+    raise ValueError(f"unknown period rule {rule!r}")
+
+
 def month_start(date: Column) -> Column:
     """First day of the date's month, as a date."""
     return F.trunc(date, "MM")

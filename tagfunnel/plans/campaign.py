@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tagfunnel.functions import (
     bare_sale_key,
-    money_sum,
     campaign_aging_bucket,
+    conversion_period,
+    money_sum,
     normalize_brand,
     nz,
     ratio,
@@ -27,8 +28,8 @@ from tagfunnel.operators.aggregates import (
     distinct_id_counts,
     merge_outer,
     sale_totals,
-    zero_fill,
 )
+from tagfunnel.operators.attribution import attach_measures, attribute_by_key
 from tagfunnel.operators.reshape import funnel_stages, stack_rows
 from tagfunnel.operators.windows import running_total
 
@@ -63,27 +64,10 @@ def campaign_performance(sends: DataFrame, leads: DataFrame, invoices: DataFrame
     lead_agg = _keyed(leads).groupBy("utm_key").agg(F.countDistinct("Lead_Id").alias("Lead"))
     sale_agg = sale_totals(_keyed(invoices), ["utm_key"],
                            bare_sale_key(F.col("Invoice_number"), F.col("Invoice_model_number")))
-    joined = rollup.join(lead_agg, "utm_key", "left").join(sale_agg, "utm_key", "left")
-    joined = zero_fill(joined, ["Lead", "Sale", "Revenue"])
+    joined = attach_measures(rollup, [lead_agg, sale_agg], ["utm_key"], {"Lead": 0, "Sale": 0, "Revenue": 0.0})
     return joined.withColumn("ROAS", ratio(F.col("Revenue"), F.col("Cost"))).select(*PERFORMANCE_COLUMNS)
 
 
-def _campaigns_with_events(campaigns: DataFrame, events: DataFrame) -> DataFrame:
-    """``campaigns LEFT JOIN events`` on the key, written as an inner join plus the unmatched campaigns.
-
-    With the small campaign table as the preserved side of a left join, Spark
-    could neither broadcast it nor split a hot key's partition of the large
-    event table. The inner join can do both, and the campaigns without events
-    come from an anti join against the distinct event keys, a small
-    aggregate, with NULL event columns.
-    """
-    matched = events.join(campaigns, "utm_key")
-    event_keys = events.select("utm_key").distinct()
-    unmatched = campaigns.join(event_keys, "utm_key", "left_anti")
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in events.schema.fields if f.name != "utm_key"]
-    return matched.unionByName(unmatched.select(*campaigns.columns, *nulls))
-
-
 def campaign_aging(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> DataFrame:
     """Leads, sales and revenue of each campaign by days since its first send.
 
@@ -96,7 +80,7 @@ def campaign_aging(sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> D
     campaigns = campaign_rollup(sends).select("utm_key", *DIMS)
 
     def side(events: DataFrame, date_col: str) -> DataFrame:
-        joined = _campaigns_with_events(campaigns, _keyed(events))
+        joined = attribute_by_key(_keyed(events), campaigns, keep="campaigns")
         label, order = campaign_aging_bucket(F.datediff(F.col(date_col), F.col("Sent_Date")))
         return joined.withColumns({"Aging_Bucket": label, "Bucket_Order": order})
 
@@ -319,9 +303,7 @@ def campaign_scorecard(performance: DataFrame, sends: DataFrame, invoices: DataF
         F.sum("Lead").alias("L"), money_sum(F.col("Cost")).alias("C"))
     keys = campaign_rollup(sends).select("utm_key", "Master_Campaign_Name", "Sent_Date")
     lines = _keyed(invoices).join(keys, "utm_key")
-    month_end = F.last_day(F.col("Sent_Date"))
-    lines = lines.withColumn("__period", F.when(F.col("Invoice_Date") <= month_end, "Current")
-                             .when(F.col("Invoice_Date") > month_end, "Rolling"))
+    lines = lines.withColumn("__period", conversion_period(F.col("Invoice_Date"), F.col("Sent_Date"), "month_end"))
     lines = lines.where(F.col("__period").isNotNull() & F.col("Master_Campaign_Name").isNotNull())
     by_period = sale_totals(lines, ["Master_Campaign_Name", "__period"],
                             sale_key(F.col("Invoice_number"), F.col("Invoice_model_number")),

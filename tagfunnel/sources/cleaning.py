@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagfunnel.functions import (
-    month_start,
+    conversion_period,
     normalize_key,
     parse_mixed_date,
     parse_plain_number,
@@ -75,13 +75,12 @@ def clean_invoices(raw: DataFrame) -> DataFrame:
     """
     created_day = parse_strict_day(F.col("created"), "created")
     invoice_date = parse_mixed_date(F.col("Date_of_invoice"))
-    same_month = month_start(created_day) == month_start(invoice_date)
     derived = {
         "created": F.when(created_day.isNotNull() | F.col("created").isNull(), F.col("created")),
         "Invoice_billing_amount": parse_plain_number(F.col("Invoice_billing_amount")),
         "Invoice_Date": invoice_date,
         "utm_key": normalize_key(F.col("Final_UTM_Campaign")),
-        "conversion_type_new": F.when(same_month, F.lit("Current")).otherwise(F.lit("Rolling")),
+        "conversion_type_new": conversion_period(invoice_date, created_day, "lead_month"),
     }
     return raw.select([
         derived[c].alias(c) if c in derived else F.col(c) for c in INVOICE_CLEAN_COLUMNS
