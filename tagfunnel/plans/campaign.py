@@ -248,7 +248,8 @@ def lead_sale_lag_pairs(leads: DataFrame, invoices: DataFrame) -> DataFrame:
 
     Counting works on day pairs per key. Leads and sales seen on one day of
     their key are counted through per-day tallies (their pairs through tally
-    products); only leads or sales seen on several days are expanded.
+    products); a lead or sale seen on several days meets the other side's
+    per-day tallies, and only pairs of two such entities are listed.
     """
     from pyspark.sql import Window
 
@@ -271,16 +272,25 @@ def lead_sale_lag_pairs(leads: DataFrame, invoices: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("__nl"))
     single_sales = sale_n.where(F.col("__n") == 1).groupBy("utm_key", "Invoice_Date") \
         .agg(F.count(F.lit(1)).alias("__ns"))
-    both_single = single_leads.join(single_sales, "utm_key").withColumn("lag", _lag()) \
-        .groupBy("utm_key", "lag").agg(F.sum(F.col("__nl") * F.col("__ns")).alias("__cnt"))
     multi_leads = lead_n.where(F.col("__n") > 1).drop("__n")
-    single_lead_rows = lead_n.where(F.col("__n") == 1).drop("__n")
     multi_sales = sale_n.where(F.col("__n") > 1).drop("__n")
-    expanded = multi_leads.join(sales, "utm_key").unionByName(single_lead_rows.join(multi_sales, "utm_key")) \
-        .withColumn("lag", _lag()).select("utm_key", "lag", "Lead_Id", "sale_key").distinct() \
+    # Single-day lead with single-day sale: one lag per pair, counted by tally products.
+    both_single = single_leads.join(single_sales, "utm_key").withColumn("lag", _lag()) \
+        .groupBy("utm_key", "lag").agg(F.sum(F.col("__nl") * F.col("__ns")).alias("__cnt"))
+    # Multi-day lead with single-day sales: the lead's distinct lags per sale day, times that day's tally.
+    multi_lead_single_sale = multi_leads.join(single_sales, "utm_key").withColumn("lag", _lag()) \
+        .select("utm_key", "Lead_Id", "Invoice_Date", "lag", "__ns").distinct() \
+        .groupBy("utm_key", "lag").agg(F.sum("__ns").alias("__cnt"))
+    # Single-day leads with a multi-day sale, symmetrically.
+    single_lead_multi_sale = multi_sales.join(single_leads, "utm_key").withColumn("lag", _lag()) \
+        .select("utm_key", "sale_key", "Lead_Date", "lag", "__nl").distinct() \
+        .groupBy("utm_key", "lag").agg(F.sum("__nl").alias("__cnt"))
+    # Only pairs of two multi-day entities are listed one by one.
+    both_multi = multi_leads.join(multi_sales, "utm_key").withColumn("lag", _lag()) \
+        .select("utm_key", "lag", "Lead_Id", "sale_key").distinct() \
         .groupBy("utm_key", "lag").agg(F.count(F.lit(1)).alias("__cnt"))
-    pair_counts = both_single.unionByName(expanded).groupBy("utm_key", "lag") \
-        .agg(F.sum("__cnt").alias("pair_count"))
+    pair_counts = both_single.unionByName(multi_lead_single_sale).unionByName(single_lead_multi_sale) \
+        .unionByName(both_multi).groupBy("utm_key", "lag").agg(F.sum("__cnt").alias("pair_count"))
 
     out = occurring.join(sale_counts, ["utm_key", "lag"], "left") \
         .join(lead_counts, ["utm_key", "lag"], "left").join(pair_counts, ["utm_key", "lag"], "left")
