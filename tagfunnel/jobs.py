@@ -321,7 +321,8 @@ def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse-failure counts per feed column; rows failing a strict date go to quarantine tables."""
     f = _raw(spark, data_dir)
     bad_sends, bad_lines = Q.malformed_strict_days(f.sends, f.invoices)
-    store = TableStore(spark, work_dir(spark, "quarantine"))
+    digest = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    store = TableStore(spark, work_dir(spark, "quarantine", digest))
     store.replace("campaign_sends", bad_sends)
     store.replace("invoice_lines", bad_lines)
     return Q.feed_validation_report(f.sends, f.leads, f.invoices)

@@ -57,3 +57,18 @@ def test_propensity_model_beats_majority_on_held_out_rows(spark, data_root):
     assert row.holdout_auc > 0.5
     assert row.holdout_accuracy >= row.baseline_accuracy
     assert slots.agg(F.sum("messages")).first()[0] == Feeds(spark, os.path.join(data_root, "sf0.01")).messages.count()
+
+
+def test_latest_lead_state_keeps_the_latest_export_per_lead(spark, data_root):
+    import duckdb
+
+    folder = os.path.join(data_root, "sf0.01")
+    state = jobs.lead_latest_state(spark, folder)
+    got = {(r.Lead_Id, r.Updated_At) for r in state.select("Lead_Id", "Updated_At").collect()}
+    want = set(duckdb.sql(f"SELECT Lead_Id, max(Updated_At) FROM read_parquet('{folder}/crm_leads.parquet') "
+                          "GROUP BY 1").fetchall())
+    assert got == want and state.count() == len(want)
+    raw = Feeds(spark, folder).leads
+    assert state.subtract(raw.select(*state.columns)).count() == 0
+    again = jobs.lead_latest_state(spark, folder)
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, state.collect()), key=repr)
