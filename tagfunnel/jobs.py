@@ -334,6 +334,16 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                    MESSAGES: f.messages})
 
 
+def invoice_lead_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct invoice-to-lead links through Lead_Number, per campaign key of the line."""
+    return Q.invoice_lead_match(_raw(spark, data_dir).invoices, _clean(spark, data_dir).leads)
+
+
+def campaign_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign keys whose send rows disagree on their attributes."""
+    return Q.campaign_key_drift(_clean(spark, data_dir).sends)
+
+
 def lead_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.lead_status_transitions(_raw(spark, data_dir).leads)
 
