@@ -14,6 +14,7 @@ import datetime as _dt
 import hashlib
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,24 +103,46 @@ class RunStore:
         return self.spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
-def _campaign_reports(store: RunStore, run: str, sends: DataFrame, leads: DataFrame,
-                      invoices: DataFrame) -> None:
-    perf = store.write(run, "campaign_performance", C.campaign_performance(sends, leads, invoices))
-    store.write(run, "campaign_aging", C.campaign_aging(sends, leads, invoices))
-    store.write(run, "campaign_brand_mix", C.campaign_brand_mix(sends, leads, invoices))
-    store.write(run, "conversion_curve", C.conversion_curve(sends, leads, invoices).coalesce(1))
-    store.write(run, "campaign_scorecard", C.campaign_scorecard(perf, sends, invoices))
+def run_concurrently(tasks: list, workers: int = 4) -> None:
+    """Run independent Spark writes from a few driver threads; Spark schedules their jobs side by side.
 
-
-def _monthly_reports(store: RunStore, run: str, sends: DataFrame, leads: DataFrame, invoices: DataFrame,
-                     as_of) -> None:
-    store.write(run, "monthly_channel_kpis", M.monthly_channel_kpis(sends, leads, invoices))
-    store.write(run, "daily_send_outcomes", M.daily_send_outcomes(sends, leads, invoices))
-    store.write(run, "monthly_aging", M.monthly_aging(sends, leads, invoices))
-    store.write(run, "monthly_campaign_mix", M.monthly_campaign_mix(sends, leads, invoices, as_of))
-    store.write(run, "monthly_brand_contribution", M.monthly_brand_contribution(leads, invoices, as_of))
-    store.write(run, "monthly_financial_summary",
-                M.monthly_financial_summary(sends, leads, invoices).coalesce(1))
+    Every task runs to the end; the first error is raised afterwards.
+    """
+    errors = []
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            try:
+                future.result()
+            except Exception as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+
+
+def _campaign_tasks(store: RunStore, run: str, sends: DataFrame, leads: DataFrame, invoices: DataFrame) -> list:
+    def performance_then_scorecard():
+        perf = store.write(run, "campaign_performance", C.campaign_performance(sends, leads, invoices))
+        store.write(run, "campaign_scorecard", C.campaign_scorecard(perf, sends, invoices))
+
+    return [
+        performance_then_scorecard,
+        lambda: store.write(run, "campaign_aging", C.campaign_aging(sends, leads, invoices)),
+        lambda: store.write(run, "campaign_brand_mix", C.campaign_brand_mix(sends, leads, invoices)),
+        lambda: store.write(run, "conversion_curve", C.conversion_curve(sends, leads, invoices).coalesce(1)),
+    ]
+
+
+def _monthly_tasks(store: RunStore, run: str, sends: DataFrame, leads: DataFrame, invoices: DataFrame,
+                   as_of) -> list:
+    return [
+        lambda: store.write(run, "monthly_channel_kpis", M.monthly_channel_kpis(sends, leads, invoices)),
+        lambda: store.write(run, "daily_send_outcomes", M.daily_send_outcomes(sends, leads, invoices)),
+        lambda: store.write(run, "monthly_aging", M.monthly_aging(sends, leads, invoices)),
+        lambda: store.write(run, "monthly_campaign_mix", M.monthly_campaign_mix(sends, leads, invoices, as_of)),
+        lambda: store.write(run, "monthly_brand_contribution", M.monthly_brand_contribution(leads, invoices, as_of)),
+        lambda: store.write(run, "monthly_financial_summary",
+                            M.monthly_financial_summary(sends, leads, invoices).coalesce(1)),
+    ]
 
 
 def define_views(spark: SparkSession, store: RunStore, run: str, names) -> None:
@@ -138,9 +161,11 @@ def build_all(store: RunStore, run: str, raw_sends: DataFrame, raw_leads: DataFr
     sends = store.write(run, "sends_clean", clean_sends(raw_sends))
     leads = store.write(run, "leads_clean", clean_leads(raw_leads))
     invoices = store.write(run, "invoices_clean", clean_invoices(raw_invoices))
-    store.write(run, "invoice_campaign_mapping", C.invoice_campaign_mapping(invoices, sends))
-    _campaign_reports(store, run, sends, leads, invoices)
-    _monthly_reports(store, run, sends, leads, invoices, as_of)
+    run_concurrently([
+        lambda: store.write(run, "invoice_campaign_mapping", C.invoice_campaign_mapping(invoices, sends)),
+        *_campaign_tasks(store, run, sends, leads, invoices),
+        *_monthly_tasks(store, run, sends, leads, invoices, as_of),
+    ])
 
 
 def refresh_all_reports(spark: SparkSession, sends_path: str, leads_path: str, invoices_path: str,
@@ -164,7 +189,7 @@ def campaign_reports_refresh(spark: SparkSession, sends: DataFrame, leads: DataF
                              root: str, run: str) -> DataFrame:
     """Rebuild the five campaign-grain reports from cleaned tables; performance before scorecard."""
     store = RunStore(spark, root)
-    _campaign_reports(store, run, sends, leads, invoices)
+    run_concurrently(_campaign_tasks(store, run, sends, leads, invoices))
     store.publish(run)
     define_views(spark, store, run, ("campaign_funnel", "control_totals"))
     return store.counts(run, CAMPAIGN_TABLES)
@@ -175,7 +200,7 @@ def monthly_reports_refresh(spark: SparkSession, sends: DataFrame, leads: DataFr
     """Rebuild the six month-grain and day-grain reports from cleaned tables."""
     as_of = as_of or _dt.date.today().isoformat()
     store = RunStore(spark, root)
-    _monthly_reports(store, run, sends, leads, invoices, as_of)
+    run_concurrently(_monthly_tasks(store, run, sends, leads, invoices, as_of))
     store.publish(run)
     define_views(spark, store, run, ("monthly_funnel",))
     return store.counts(run, MONTHLY_TABLES)
@@ -244,9 +269,11 @@ def incremental_refresh(spark: SparkSession, sends_dir: str, leads_dir: str, inv
         sends = store.write(run, "sends_clean", cleaned(SENDS))
         leads = store.write(run, "leads_clean", cleaned(LEADS))
         invoices = store.write(run, "invoices_clean", cleaned(INVOICES))
-        store.write(run, "invoice_campaign_mapping", C.invoice_campaign_mapping(invoices, sends))
-        _campaign_reports(store, run, sends, leads, invoices)
-        _monthly_reports(store, run, sends, leads, invoices, as_of)
+        run_concurrently([
+            lambda: store.write(run, "invoice_campaign_mapping", C.invoice_campaign_mapping(invoices, sends)),
+            *_campaign_tasks(store, run, sends, leads, invoices),
+            *_monthly_tasks(store, run, sends, leads, invoices, as_of),
+        ])
         store.publish(run)
     define_views(spark, store, run, ("campaign_funnel", "monthly_funnel"))
     return store.counts(run, ALL_TABLES)
