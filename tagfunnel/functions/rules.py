@@ -121,6 +121,16 @@ def monthly_aging_bucket(lag: Column) -> tuple[Column, Column]:
     return _bucket(lag, MONTHLY_AGING, ("Old Campaign", 0), ("D30+", 5), ("Old Campaign", 0))
 
 
+def aging_bucket(event_date: Column, sent_date: Column, scheme: str = "campaign") -> tuple[Column, Column]:
+    """(label, order) of the day lag from ``sent_date`` to ``event_date`` under the campaign or monthly scheme."""
+    lag = F.datediff(event_date, sent_date)
+    if scheme == "campaign":
+        return campaign_aging_bucket(lag)
+    if scheme == "monthly":
+        return monthly_aging_bucket(lag)
+    raise ValueError(f"unknown aging scheme {scheme!r}")
+
+
 def conversion_period(event_date: Column, anchor_date: Column, rule: str) -> Column:
     """``Current`` or ``Rolling`` label of an event against an anchor date, under one of three rules.
 
@@ -153,6 +163,12 @@ def month_label(date: Column) -> Column:
     return F.date_format(date, "MMM''yy")
 
 
+def calendar_month(date: Column) -> tuple[Column, Column]:
+    """(first day of the month, label like ``Mar'24``) of a date."""
+    first = month_start(date)
+    return first, month_label(first)
+
+
 def months_from(as_of: Column, n: int = 3) -> Column:
     """First day of the month ``n`` months before ``as_of``."""
     return F.trunc(F.add_months(as_of, -n), "MM")

@@ -57,6 +57,27 @@ def distinct_id_counts(df: DataFrame, by: Sequence[str], id_col: str, total: str
     )
 
 
+def lead_status_counts(leads: DataFrame, by: Sequence[str], mode: str = "any_case") -> DataFrame:
+    """Distinct leads per group in total and by status.
+
+    ``any_case`` matches the lower-cased status against ``open``,
+    ``qualified`` and ``unqualified`` and counts Open explicitly. ``exact``
+    matches ``Qualified`` and ``Unqualified`` as written and leaves Open to
+    the caller as the remainder (which can go negative when one id has both).
+    Neither trims.
+    """
+    status = F.col("Lead_Status")
+    if mode == "any_case":
+        lowered = F.lower(status)
+        conditions = {"Open_Lead": lowered == "open", "Qualified_Lead": lowered == "qualified",
+                      "Unqualified_Lead": lowered == "unqualified"}
+    elif mode == "exact":
+        conditions = {"Qualified_Lead": status == "Qualified", "Unqualified_Lead": status == "Unqualified"}
+    else:
+        raise ValueError(f"unknown status mode {mode!r}")
+    return distinct_id_counts(leads, by, "Lead_Id", "Total_Lead", conditions)
+
+
 def sale_totals(df: DataFrame, by: Sequence[str], key: Column, sales: str = "Sale",
                 revenue: str = "Revenue", amount: str = "Invoice_billing_amount") -> DataFrame:
     """Distinct sale keys and summed amounts per group; repeated lines add revenue only."""

@@ -21,3 +21,18 @@ def running_total(df: DataFrame, partition: Sequence[str], order: Sequence[str],
 def share_of_group(df: DataFrame, group: Sequence[str], weight: Column) -> Column:
     """weight / sum(weight) over the group, NULL when the group total is 0 or NULL."""
     return ratio(weight, F.sum(weight).over(Window.partitionBy(*group)))
+
+
+def allocate_by_share(df: DataFrame, totals: DataFrame, on: str, weight: str, total: str,
+                      share: str = "share", allocated: str = "allocated") -> DataFrame:
+    """Spread each group's ``total`` over its rows in proportion to ``weight``.
+
+    ``df`` holds aggregated rows with a group column ``on``; ``totals`` one row
+    per group. The share is the row's weight over the group's summed weight
+    (NULL when that sum is 0 or NULL); groups without a total get NULL. The
+    window runs over the aggregated rows, one partition per group.
+    """
+    shared = df.withColumn(share, share_of_group(df, [on], F.col(weight)))
+    joined = shared.join(totals.withColumnRenamed(on, "__alloc_on"), shared[on] == F.col("__alloc_on"), "left") \
+        .drop("__alloc_on")
+    return joined.withColumn(allocated, F.col(share) * F.col(total))

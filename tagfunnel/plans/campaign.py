@@ -25,7 +25,7 @@ from tagfunnel.functions import (
 )
 from tagfunnel.operators.aggregates import (
     campaign_rollup,
-    distinct_id_counts,
+    lead_status_counts,
     merge_outer,
     sale_totals,
 )
@@ -113,13 +113,9 @@ def campaign_brand_mix(sends: DataFrame, leads: DataFrame, invoices: DataFrame)
     hang off every campaign row; a campaign without facts keeps one row of
     NULL brand and NULL measures.
     """
-    status = F.lower(F.col("Lead_Status"))
-    lead_facts = distinct_id_counts(
+    lead_facts = lead_status_counts(
         _keyed(leads).withColumn("Brand_Name", normalize_brand(F.col("Lead_Brand"))),
-        ["utm_key", "Brand_Name"], "Lead_Id", "Total_Lead",
-        {"Open_Lead": status == "open", "Qualified_Lead": status == "qualified",
-         "Unqualified_Lead": status == "unqualified"},
-    )
+        ["utm_key", "Brand_Name"], mode="any_case")
     sale_facts = sale_totals(
         _keyed(invoices).withColumn("Brand_Name", normalize_brand(F.col("Invoice_brand_name"))),
         ["utm_key", "Brand_Name"],

@@ -170,3 +170,14 @@ class TableStore:
         """Name a query over stored tables without storing it."""
         df.createOrReplaceTempView(name)
         return self.spark.table(name)
+
+
+def replace_table(df: DataFrame, store: TableStore, name: str) -> DataFrame:
+    """Full-refresh materialisation of ``df`` as table ``name``; later steps read the stored table."""
+    return store.replace(name, df)
+
+
+def replace_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query without storing it (a session view), and return the view."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
