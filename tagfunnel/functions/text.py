@@ -9,9 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space stripped at both ends of a value: ASCII white space plus the
-# Unicode separator categories (no-break space, ideographic space, ...).
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space stripped at both ends of a value: the ASCII white space characters
+# (tab, line feed, vertical tab, form feed, carriage return, space) and every Unicode
+# space, line and paragraph separator: U+00A0, U+1680, U+2000-U+200A, U+2028,
+# U+2029, U+202F, U+205F, U+3000.
+EDGE_SPACE = (
+    "\t\n\x0b\x0c\r \u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A word of a brand starts after white space or an ASCII punctuation mark
 # other than the apostrophe: ! " # $ % & ( ) * + , - . / : ; < = > ? @ [ \ ] ^ _ ` { | } ~
@@ -19,8 +25,11 @@ _WORD_BREAK = r"(?<=[\s\p{Z}!-&(-/:-@\[-`{-~])"
 
 
 def strip_space(col: Column) -> Column:
-    """Remove all leading and trailing white space, Unicode spaces and tabs included."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove all leading and trailing white space, Unicode spaces and tabs included.
+
+    A character-set trim (no regular expression), so it stays cheap per row.
+    """
+    return F.btrim(col, F.lit(EDGE_SPACE))
 
 
 def normalize_key(col: Column) -> Column:

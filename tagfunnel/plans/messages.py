@@ -174,9 +174,8 @@ def send_log_reconciliation(sends: DataFrame, messages: DataFrame) -> DataFrame:
     sheet = sends.where(F.col("utm_key").isNotNull() & F.col("Sent_Date_clean").isNotNull()) \
         .groupBy("utm_key", F.col("Sent_Date_clean").alias("day")).agg(
             F.count(F.lit(1)).alias("sheet_rows"), F.sum("Sent").alias("sheet_sent"))
-    log = messages.withColumns({
+    log = messages.where(F.col("UTM_Campaign_Name").isNotNull() & F.col("SENT").isNotNull()).withColumns({
         "utm_key": normalize_key(F.col("UTM_Campaign_Name")), "day": F.to_date(F.col("SENT"))})
-    log = log.where(F.col("utm_key").isNotNull() & F.col("day").isNotNull())
     per_msg = log.groupBy("utm_key", "day", "message_id").agg(
         F.max(F.col("DELIVERED").isNotNull()).alias("__d"), F.max(F.col("READ").isNotNull()).alias("__r"))
     logged = per_msg.groupBy("utm_key", "day").agg(
