@@ -15,10 +15,10 @@ from tagfunnel.functions.text import strip_space
 # A plain number: optional sign, digits with an optional fraction, optional exponent.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# ISO date, optionally followed by a space or 'T' and a time of day; no zone.
+# ISO date, optionally followed by a space or 'T' and a valid time of day; no zone.
 ISO_DATE_TIME = (
-    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    r"(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.[0-9]{1,9})?)?)?$"
+    r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
+    r"(?:[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?)?$"
 )
 
 # Day-month-year with one or two digit day and month and a four-digit year.
@@ -38,43 +38,21 @@ def parse_plain_number(col: Column) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
 
 
-def _calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """Date of the parts when they form a real calendar day, else NULL."""
-    text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
-
-
-def _valid_time(hour: Column, minute: Column, second: Column) -> Column:
-    """True when the optional time of day is absent or in range."""
-    h = hour.try_cast("int")
-    m = minute.try_cast("int")
-    s = F.coalesce(second.try_cast("int"), F.lit(0))
-    return (hour == "") | ((h <= 23) & (m <= 59) & (s <= 59))
-
-
 def parse_mixed_date(col: Column) -> Column:
     """Date of a value typed either as ISO date or timestamp, or as day-month-year.
 
     The ISO branch is tried first on the trimmed text (four-digit year, 1-2
-    digit month and day, optional time after a space or 'T', no zone). Else the
-    whole text must be ``d-M-yyyy``. Values that are no real calendar day, such
-    as ``31-02-2024``, and anything else (``05-03-24``, ``2024``, ``N/A``, ``''``)
-    give NULL.
+    digit month and day, optional time of day after a space or 'T', no zone).
+    Else the whole text must be ``d-M-yyyy``. Values that are no real calendar
+    day, such as ``31-02-2024``, and anything else (``05-03-24``, ``2024``,
+    ``N/A``, ``''``) give NULL. Three pattern matches per value: the shape
+    checks, then a strict calendar parse of the date part.
     """
     text = col.cast("string")
     trimmed = strip_space(text)
-
-    def iso(i: int) -> Column:
-        return F.regexp_extract(trimmed, ISO_DATE_TIME, i)
-
-    def dmy(i: int) -> Column:
-        return F.regexp_extract(text, DAY_MONTH_YEAR, i)
-
-    iso_date = F.when(
-        trimmed.rlike(ISO_DATE_TIME) & _valid_time(iso(4), iso(5), iso(6)),
-        _calendar_date(iso(1), iso(2), iso(3)),
-    )
-    dmy_date = F.when(text.rlike(DAY_MONTH_YEAR), _calendar_date(dmy(3), dmy(2), dmy(1)))
+    iso_date = F.when(trimmed.rlike(ISO_DATE_TIME),
+                      F.try_to_date(F.regexp_extract(trimmed, ISO_DATE_TIME, 1), "yyyy-M-d"))
+    dmy_date = F.when(text.rlike(DAY_MONTH_YEAR), F.try_to_date(text, "d-M-yyyy"))
     return F.coalesce(iso_date, dmy_date)
 
 
