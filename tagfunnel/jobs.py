@@ -31,20 +31,21 @@ def _paths(data_dir: str) -> tuple[str, str, str]:
 
 
 def _clean(spark: SparkSession, data_dir: str) -> Cleaned:
-    """Cleaned feeds of a data folder, parsed once and stored, then read as typed Parquet.
+    """Report inputs of a data folder: the cleaned feeds' report columns, parsed once and stored.
 
-    The cleaned tables are kept per state of the input files (path, size and
-    modification time), so every report of that state reads them instead of
-    parsing the raw text again, and a changed feed file is cleaned anew. A
+    They are kept per state of the input files (path, size and modification
+    time), so every report of that state reads typed Parquet instead of
+    parsing the raw text again, and a changed feed file is cleaned anew. Only
+    the columns the reports read are stored, not the free-text ones. A
     malformed ``Sent_Date`` or ``created`` fails here, before any report.
     """
     paths = _paths(data_dir)
-    state = R.run_id_for(spark, list(paths), "cleaned")
-    store = R.RunStore(spark, work_dir(spark, "cleaned"))
-    feeds = Feeds(spark, data_dir)
-    sends = store.write(state, "sends_clean", clean_sends(feeds.sends))
-    leads = store.write(state, "leads_clean", clean_leads(feeds.leads))
-    invoices = store.write(state, "invoices_clean", clean_invoices(feeds.invoices))
+    state = R.run_id_for(spark, list(paths), "report-inputs")
+    store = R.RunStore(spark, work_dir(spark, "report-inputs"))
+    inputs = Cleaned.from_feeds(Feeds(spark, data_dir)).report_inputs()
+    sends = store.write(state, "sends", inputs.sends)
+    leads = store.write(state, "leads", inputs.leads)
+    invoices = store.write(state, "invoices", inputs.invoices)
     return Cleaned(sends, leads, invoices)
 
 

@@ -87,6 +87,21 @@ def clean_invoices(raw: DataFrame) -> DataFrame:
     ])
 
 
+# Columns of the cleaned feeds that the reports read; free-text and contact columns are left out.
+SEND_REPORT_COLUMNS = (
+    "Month", "Business", "Channel", "Master_Campaign_Name", "Brand_Name", "UTM_Campaign_Name", "Sent_Date",
+    "Sent", "Delivered", "Open_Count", "Click_Count", "Spend", "utm_key", "Sent_Date_clean", "Cost",
+)
+LEAD_REPORT_COLUMNS = (
+    "Lead_Id", "Final_UTM_Campaign", "Lead_Created_At", "Close_Date", "Lead_Brand", "Lead_Status",
+    "Marketing_Source", "Marketing_Medium", "Updated_At", "utm_key", "Lead_Date", "Invoice_Date_clean",
+)
+INVOICE_REPORT_COLUMNS = (
+    "marketing_source", "marketing_medium", "created", "Invoice_number", "Invoice_billing_amount",
+    "Invoice_brand_name", "Invoice_Date", "Invoice_model_number", "utm_key", "conversion_type_new",
+)
+
+
 class Cleaned:
     """Cleaned sends, leads and invoices derived lazily from raw feeds."""
 
@@ -98,3 +113,8 @@ class Cleaned:
     @classmethod
     def from_feeds(cls, feeds) -> "Cleaned":
         return cls(clean_sends(feeds.sends), clean_leads(feeds.leads), clean_invoices(feeds.invoices))
+
+    def report_inputs(self) -> "Cleaned":
+        """Only the columns the reports read, so that storing them costs a fraction of the feeds."""
+        return Cleaned(self.sends.select(*SEND_REPORT_COLUMNS), self.leads.select(*LEAD_REPORT_COLUMNS),
+                       self.invoices.select(*INVOICE_REPORT_COLUMNS))
