@@ -13,7 +13,6 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagfunnel.plans import campaign as C
 from tagfunnel.plans import messages as MS
@@ -357,7 +356,5 @@ def lead_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace("lead_latest_state", merged)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "C", "M", "MS", "Q", "R", "Cleaned", "Feeds", "TableStore",
-    "annotations", "feed_path", "work_dir", "uuid", "hashlib", "clean_invoices", "clean_leads", "clean_sends",
-    "read_propensity", "INVOICES", "LEADS", "MESSAGES", "SENDS"}]
+__all__ = [n for n, v in list(globals().items())
+           if callable(v) and getattr(v, "__module__", None) == __name__ and not n.startswith("_")]
