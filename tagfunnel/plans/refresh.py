@@ -70,12 +70,17 @@ class RunStore:
         """Write ``name`` into the run unless it is already finished; return the stored table.
 
         Each attempt writes a folder of its own and the finished one is recorded
-        afterwards, so a write cut short by a stop is simply redone.
+        afterwards, so a write cut short by a stop is simply redone, and when
+        two jobs write the same table at once the first recorded one is kept.
         """
         if not self.done(run, name):
             folder = f"{self.root}/runs/{run}/{name}/attempt-{uuid.uuid4().hex[:12]}"
             df.write.mode("errorifexists").parquet(folder)
-            write_text(self.spark, self._marker(run, name), folder)
+            try:
+                write_text(self.spark, self._marker(run, name), folder)
+            except Exception:
+                if not self.done(run, name):
+                    raise
         return self.read(run, name)
 
     def read(self, run: str, name: str) -> DataFrame:

@@ -93,21 +93,22 @@ def list_files_all(spark: SparkSession, path: str) -> list[str]:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's shared checkpoint folder.
 
-    ``spark.checkpoint.dir`` is read from the session. Only a local session
-    without that setting gets a fresh temporary folder, which is then also
-    used as the checkpoint folder; on a cluster the setting is required.
+    ``spark.checkpoint.dir`` is read from the session; failing that, a
+    checkpoint folder already set on the SparkContext is used. Only a local
+    session with neither gets a fresh temporary folder, which then also
+    becomes its checkpoint folder; on a cluster one of the two is required.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        sc = spark.sparkContext
         key = id(sc)
         if key not in _LOCAL_FALLBACK:
             if not sc.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
             _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="tagfunnel-")
         base = _LOCAL_FALLBACK[key]
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{base.rstrip('/')}/rdd-checkpoints")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{base.rstrip('/')}/rdd-checkpoints")
     return "/".join([base.rstrip("/"), "tagfunnel", *parts])
 
 
