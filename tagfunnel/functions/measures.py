@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money is summed as an exact decimal so totals do not depend on row order or
-# partitioning; the total is returned as a double.
-MONEY = "decimal(38,6)"
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double, NULL when the divisor is 0 or NULL."""
     return F.try_divide(numerator.cast("double"), F.nullif(denominator.cast("double"), F.lit(0.0)))
@@ -21,8 +16,8 @@ def nz(value: Column) -> Column:
 
 
 def money_sum(col: Column) -> Column:
-    """Order-independent sum of a double money column; NULL when all are NULL."""
-    return F.sum(col.try_cast(MONEY)).cast("double")
+    """Sum of a money column as a double, whatever the size of the amounts; NULL when all are NULL."""
+    return F.sum(col.cast("double"))
 
 
 def percent_half_up(part: Column, whole: Column) -> Column:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # White space stripped at both ends of a value: the ASCII white space characters
 # (tab, line feed, vertical tab, form feed, carriage return, space) and every Unicode
 # space, line and paragraph separator: U+00A0, U+1680, U+2000-U+200A, U+2028,
-# U+2029, U+202F, U+205F, U+3000.
+# U+2029, U+202F, U+205F, U+3000, and the next-line character U+0085.
 EDGE_SPACE = (
-    "\t\n\x0b\x0c\r \u00a0\u1680"
+    "\t\n\x0b\x0c\r \x85\u00a0\u1680"
     + "".join(chr(c) for c in range(0x2000, 0x200B))
     + "\u2028\u2029\u202f\u205f\u3000"
 )

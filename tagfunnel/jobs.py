@@ -15,12 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tagfunnel.plans import campaign as C
+from tagfunnel.plans import leads as LD
 from tagfunnel.plans import messages as MS
 from tagfunnel.plans import monthly as M
 from tagfunnel.plans import quality as Q
 from tagfunnel.plans import refresh as R
 from tagfunnel.plans.model import read_propensity
-from tagfunnel.sources.cleaning import Cleaned, clean_invoices, clean_leads, clean_sends
+from tagfunnel.sources.cleaning import ReportInputs, clean_invoices, clean_leads, clean_sends
 from tagfunnel.sources.feeds import INVOICES, LEADS, MESSAGES, SENDS, Feeds, feed_path
 from tagfunnel.sources.store import TableStore, work_dir
 
@@ -29,23 +30,12 @@ def _paths(data_dir: str) -> tuple[str, str, str]:
     return feed_path(data_dir, SENDS), feed_path(data_dir, LEADS), feed_path(data_dir, INVOICES)
 
 
-def _clean(spark: SparkSession, data_dir: str) -> Cleaned:
-    """Report inputs of a data folder: the cleaned feeds' report columns, parsed once and stored.
+def _clean(spark: SparkSession, data_dir: str) -> ReportInputs:
+    """Cleaned report columns of a data folder, read from the feeds as they are now.
 
-    They are kept per state of the input files (path, size and modification
-    time), so every report of that state reads typed Parquet instead of
-    parsing the raw text again, and a changed feed file is cleaned anew. Only
-    the columns the reports read are stored, not the free-text ones. A
-    malformed ``Sent_Date`` or ``created`` fails here, before any report.
+    A malformed ``Sent_Date`` or ``created`` fails the reports that read its feed.
     """
-    paths = _paths(data_dir)
-    state = R.run_id_for(spark, list(paths), "report-inputs")
-    store = R.RunStore(spark, work_dir(spark, "report-inputs"))
-    inputs = Cleaned.from_feeds(Feeds(spark, data_dir)).report_inputs()
-    sends = store.write(state, "sends", inputs.sends)
-    leads = store.write(state, "leads", inputs.leads)
-    invoices = store.write(state, "invoices", inputs.invoices)
-    return Cleaned(sends, leads, invoices)
+    return ReportInputs(Feeds(spark, data_dir))
 
 
 def _store(spark: SparkSession, data_dir: str) -> TableStore:
@@ -102,10 +92,10 @@ def campaign_brand_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored in its stated order (one sorted file)."""
+    """Stored in sorted files and returned in the stated order."""
     c = _clean(spark, data_dir)
-    curve = C.conversion_curve(c.sends, c.leads, c.invoices).coalesce(1)
-    return _store(spark, data_dir).replace("conversion_curve", curve)
+    curve = C.conversion_curve(c.sends, c.leads, c.invoices)
+    return _store(spark, data_dir).replace("conversion_curve", curve).orderBy(*C.CURVE_ORDER)
 
 
 def campaign_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +111,7 @@ def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _clean(spark, data_dir)
     store = _store(spark, data_dir)
     perf = store.replace("campaign_performance", C.campaign_performance(c.sends, c.leads, c.invoices))
-    return store.view("campaign_funnel", C.campaign_funnel(perf))
+    return C.campaign_funnel(perf)
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +142,8 @@ def master_campaign_leaderboard(spark: SparkSession, data_dir: str, k: int = 20)
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of leads, sales and revenue across the five reports that carry them."""
     c = _clean(spark, data_dir)
-    s, l, i = c.sends, c.leads, c.invoices
+    inputs = TableStore(spark, work_dir(spark, "reconciliation", uuid.uuid4().hex))
+    s, l, i = (inputs.replace(name, df) for name, df in ((SENDS, c.sends), (LEADS, c.leads), (INVOICES, c.invoices)))
     return R.reconcile_reports(C.campaign_performance(s, l, i), C.campaign_aging(s, l, i),
                                M.monthly_channel_kpis(s, l, i), M.monthly_aging(s, l, i),
                                M.monthly_financial_summary(s, l, i))
@@ -170,7 +161,7 @@ def monthly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _clean(spark, data_dir)
     store = _store(spark, data_dir)
     kpis = store.replace("monthly_channel_kpis", M.monthly_channel_kpis(c.sends, c.leads, c.invoices))
-    return store.view("monthly_funnel", M.monthly_funnel(kpis))
+    return M.monthly_funnel(kpis)
 
 
 def daily_send_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,10 +187,10 @@ def monthly_brand_contribution(spark: SparkSession, data_dir: str, as_of: str |
 
 
 def monthly_financial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored in its stated order (one sorted file)."""
+    """Stored in sorted files and returned in the stated order."""
     c = _clean(spark, data_dir)
-    summary = M.monthly_financial_summary(c.sends, c.leads, c.invoices).coalesce(1)
-    return _store(spark, data_dir).replace("monthly_financial_summary", summary)
+    summary = M.monthly_financial_summary(c.sends, c.leads, c.invoices)
+    return _store(spark, data_dir).replace("monthly_financial_summary", summary).orderBy(*M.SUMMARY_ORDER)
 
 
 def revenue_share_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,8 +198,26 @@ def revenue_share_cost_allocation(spark: SparkSession, data_dir: str) -> DataFra
     return M.revenue_share_cost_allocation(c.sends, c.invoices)
 
 
+# Leads --------------------------------------------------------------------------------------
+
+def lead_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the leads of each creation month and channel that bought within 30, 60 and 90 days."""
+    f = Feeds(spark, data_dir)
+    return LD.lead_cohort_conversion(f.leads, f.invoices)
+
+
+def lead_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind every lead, by shared phone numbers and e-mail addresses."""
+    return LD.lead_identity_resolution(Feeds(spark, data_dir).leads)
+
+
 # Refresh ------------------------------------------------------------------------------------
 
+def publish_report_catalog(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Refresh all tables and name them and the funnel views in the catalog; (relation_name, row_count) for each."""
+    R.refresh_all_reports(spark, *_paths(data_dir), work_dir(spark, "refresh"), as_of)
+    return R.published_relations(spark, [*R.ALL_TABLES, "campaign_funnel", "monthly_funnel"])
+
 
 def refresh_all_reports(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Rebuild and publish all fifteen stored tables; (table_name, row_count) per table."""

@@ -87,12 +87,6 @@ def sale_totals(df: DataFrame, by: Sequence[str], key: Column, sales: str = "Sal
     )
 
 
-def zero_fill(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace NULL measures by 0 of the column's own type."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType))
-                           for c in columns})
-
-
 def merge_stacked(facts: Sequence[DataFrame], by: Sequence[str], measures: Sequence[str],
                   presence: bool = False) -> DataFrame:
     """Stack zero-padded aggregates and re-sum them per group.

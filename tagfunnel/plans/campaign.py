@@ -34,6 +34,9 @@ from tagfunnel.operators.reshape import funnel_stages, stack_rows
 from tagfunnel.operators.windows import running_total
 
 # Campaign dimensions carried by the campaign-grain reports.
+# Order of the conversion curve; NULL comes first.
+CURVE_ORDER = ("Master_Campaign_Name", "conversion_days")
+
 DIMS = ("Month", "Business", "Channel", "Master_Campaign_Name", "Sent_Date")
 
 PERFORMANCE_COLUMNS = (
@@ -232,7 +235,7 @@ def conversion_curve(sends: DataFrame, leads: DataFrame, invoices: DataFrame) ->
         F.col("conversions").cast("long").alias("conversions"),
         F.col("cumulative_conversions").cast("long").alias("cumulative_conversions"),
         ratio(F.col("cumulative_conversions"), F.col("__leads")).alias("cumulative_conversion_pct"),
-    ).orderBy(F.col("Master_Campaign_Name").asc_nulls_first(), F.col("conversion_days"))
+    ).orderBy(*CURVE_ORDER)
 
 
 def lead_sale_lag_pairs(leads: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ re-running after a stop finds the tables already finished and skips them.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import hashlib
 import json
 import uuid
@@ -89,7 +90,13 @@ class RunStore:
             raise FileNotFoundError(f"{name} is not finished in run {run}")
         return self.spark.read.parquet(path)
 
+    def unpublished(self, run: str) -> str:
+        """``run``, to resume it, or a new id for the same input if that run was already published."""
+        return f"{run}-{uuid.uuid4().hex[:8]}" if path_exists(self.spark, self._marker(run, "_published")) else run
+
     def publish(self, run: str) -> None:
+        if not path_exists(self.spark, self._marker(run, "_published")):
+            write_text(self.spark, self._marker(run, "_published"), run)
         stamp = f"{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}-{run[:8]}"
         write_text(self.spark, f"{self.root}/_published/{stamp}", run)
 
@@ -133,7 +140,7 @@ def _campaign_tasks(store: RunStore, run: str, sends: DataFrame, leads: DataFram
         performance_then_scorecard,
         lambda: store.write(run, "campaign_aging", C.campaign_aging(sends, leads, invoices)),
         lambda: store.write(run, "campaign_brand_mix", C.campaign_brand_mix(sends, leads, invoices)),
-        lambda: store.write(run, "conversion_curve", C.conversion_curve(sends, leads, invoices).coalesce(1)),
+        lambda: store.write(run, "conversion_curve", C.conversion_curve(sends, leads, invoices)),
     ]
 
 
@@ -146,18 +153,43 @@ def _monthly_tasks(store: RunStore, run: str, sends: DataFrame, leads: DataFrame
         lambda: store.write(run, "monthly_campaign_mix", M.monthly_campaign_mix(sends, leads, invoices, as_of)),
         lambda: store.write(run, "monthly_brand_contribution", M.monthly_brand_contribution(leads, invoices, as_of)),
         lambda: store.write(run, "monthly_financial_summary",
-                            M.monthly_financial_summary(sends, leads, invoices).coalesce(1)),
+                            M.monthly_financial_summary(sends, leads, invoices)),
     ]
 
 
-def define_views(spark: SparkSession, store: RunStore, run: str, names) -> None:
-    """Funnel views over the stored tables of a run."""
-    if "campaign_funnel" in names:
-        C.campaign_funnel(store.read(run, "campaign_performance")).createOrReplaceTempView("campaign_funnel")
-    if "control_totals" in names:
-        C.control_totals(store.read(run, "campaign_aging")).createOrReplaceTempView("control_totals")
-    if "monthly_funnel" in names:
-        M.monthly_funnel(store.read(run, "monthly_channel_kpis")).createOrReplaceTempView("monthly_funnel")
+def define_views(spark: SparkSession, store: RunStore, run: str, tables) -> list[str]:
+    """Name the finished tables of a run, and the views over them, in the catalog; returns the names.
+
+    The names outlive the session and are replaced one by one once all tables
+    of the run are finished, so a failed run leaves the previous ones in place.
+    """
+    def define(name: str, query: str) -> str:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        return name
+
+    def funnel(keep, stages, source: str) -> str:
+        rows = ", ".join(f"named_struct('Stage', '{stage}', 'Value', CAST({column} AS BIGINT), 'Stage_Order', {i})"
+                         for i, (stage, column) in enumerate(stages, 1))
+        return f"SELECT {', '.join(keep)}, inline(array({rows})) FROM {source}"
+
+    names = [define(t, f"SELECT * FROM parquet.`{store.table_path(run, t)}`") for t in tables]
+    if "campaign_performance" in tables:
+        names.append(define("campaign_funnel", funnel(C.DIMS, C.FUNNEL_STAGES, "campaign_performance")))
+    if "campaign_aging" in tables:
+        define("control_totals", "SELECT CAST(sum(Lead) AS BIGINT) AS total_lead, CAST(sum(Sale) AS BIGINT) AS "
+                                 "total_sale, sum(Revenue) AS total_revenue FROM campaign_aging")
+    if "monthly_channel_kpis" in tables:
+        keys = ["Month", "Month_Label", "Channel"]
+        sums = ", ".join(f"sum({c}) AS {c}" for _, c in M.FUNNEL_STAGES)
+        source = f"(SELECT {', '.join(keys)}, {sums} FROM monthly_channel_kpis GROUP BY ALL)"
+        names.append(define("monthly_funnel", funnel(keys, M.FUNNEL_STAGES, source)))
+    return names
+
+
+def published_relations(spark: SparkSession, names: list[str]) -> DataFrame:
+    """(relation_name, row_count) as another session on the same catalog sees them."""
+    other = spark.newSession()
+    return spark.createDataFrame([(n, other.table(n).count()) for n in names], "relation_name string, row_count long")
 
 
 def build_all(store: RunStore, run: str, raw_sends: DataFrame, raw_leads: DataFrame,
@@ -177,16 +209,17 @@ def refresh_all_reports(spark: SparkSession, sends_path: str, leads_path: str, i
                         root: str, as_of: str | _dt.date | None = None) -> DataFrame:
     """Rebuild all fifteen stored tables from the raw feed files and publish them together.
 
-    Returns (table_name, row_count) per stored table. The funnel views are
+    Every call reads the feeds as they are now, in partition folders too; only a
+    run that stopped before it was published is resumed. Returns (table_name, row_count) per stored table. The funnel views are
     defined over the published tables.
     """
     as_of = as_of or _dt.date.today().isoformat()
     store = RunStore(spark, root)
-    run = "full-" + run_id_for(spark, [sends_path, leads_path, invoices_path], as_of)
+    run = store.unpublished("full-" + run_id_for(spark, [sends_path, leads_path, invoices_path], as_of))
     build_all(store, run, read_sends(spark, sends_path), read_leads(spark, leads_path),
               read_invoices(spark, invoices_path), as_of)
     store.publish(run)
-    define_views(spark, store, run, ("campaign_funnel", "monthly_funnel"))
+    define_views(spark, store, run, ALL_TABLES)
     return store.counts(run, ALL_TABLES)
 
 
@@ -196,7 +229,7 @@ def campaign_reports_refresh(spark: SparkSession, sends: DataFrame, leads: DataF
     store = RunStore(spark, root)
     run_concurrently(_campaign_tasks(store, run, sends, leads, invoices))
     store.publish(run)
-    define_views(spark, store, run, ("campaign_funnel", "control_totals"))
+    define_views(spark, store, run, CAMPAIGN_TABLES)
     return store.counts(run, CAMPAIGN_TABLES)
 
 
@@ -207,39 +240,41 @@ def monthly_reports_refresh(spark: SparkSession, sends: DataFrame, leads: DataFr
     store = RunStore(spark, root)
     run_concurrently(_monthly_tasks(store, run, sends, leads, invoices, as_of))
     store.publish(run)
-    define_views(spark, store, run, ("monthly_funnel",))
+    define_views(spark, store, run, MONTHLY_TABLES)
     return store.counts(run, MONTHLY_TABLES)
 
 
 class FileLedger:
-    """Which feed files are loaded: one marker per file, written after its cleaned rows."""
+    """Which feed files are loaded: one marker per load, written after its cleaned rows."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     @staticmethod
-    def file_id(path: str, size: int, mtime: int) -> str:
-        return hashlib.sha256(f"{path}|{size}|{mtime}".encode()).hexdigest()[:24]
+    def file_id(path: str, size: int) -> str:
+        """A file copied again to the same place is the same file, whatever its time."""
+        return hashlib.sha256(f"{path}|{size}".encode()).hexdigest()[:24]
 
     def loaded(self, feed: str) -> dict[str, str]:
-        """file id -> folder of its cleaned rows."""
+        """file id -> folder of the cleaned rows of its load."""
         out = {}
         for marker in list_files_all(self.spark, f"{self.root}/ledger/{feed}"):
-            out[marker.rsplit("/", 1)[-1]] = read_text(self.spark, marker).strip()
+            folder, *ids = read_text(self.spark, marker).split()
+            out |= dict.fromkeys(ids, folder)
         return out
 
-    def record(self, feed: str, fid: str, folder: str) -> None:
-        write_text(self.spark, f"{self.root}/ledger/{feed}/{fid}", folder)
+    def record(self, feed: str, ids: list[str], folder: str) -> None:
+        write_text(self.spark, f"{self.root}/ledger/{feed}/{folder.rsplit('/', 1)[-1]}", "\n".join([folder, *ids]))
 
 
 def incremental_refresh(spark: SparkSession, sends_dir: str, leads_dir: str, invoices_dir: str,
                         root: str, as_of: str | _dt.date | None = None) -> DataFrame:
     """Load each new feed file once, then bring every stored table up to date.
 
-    Every file present at the start is cleaned on its own into a folder of its
-    own and then recorded in the ledger, so a stop between files loses
-    nothing and loads nothing twice. When any file is new, the reports are
+    The new files of a feed, in partition folders too, are cleaned in one job
+    into a folder of their own and then recorded in the ledger together, so a
+    stop loses nothing and loads nothing twice. When any file is new, the reports are
     rebuilt from all cleaned files loaded so far and published as a run; the
     result equals a full rebuild over all files. With no new files the
     published tables stay as they are.
@@ -251,20 +286,15 @@ def incremental_refresh(spark: SparkSession, sends_dir: str, leads_dir: str, inv
     folders: dict[str, list[str]] = {}
     for feed, (folder, reader, cleaner) in feeds.items():
         done = ledger.loaded(feed)
-        for path, size, mtime in list_files(spark, folder):
-            fid = FileLedger.file_id(path, size, mtime)
-            if fid in done:
-                continue
-            target = f"{root}/clean/{feed}/{fid}"
-            attempt = 0
-            while path_exists(spark, target) and not path_exists(spark, f"{target}/_SUCCESS"):
-                attempt += 1
-                target = f"{root}/clean/{feed}/{fid}-retry{attempt}"
-            if not path_exists(spark, f"{target}/_SUCCESS"):
-                cleaner(reader(spark, path)).write.mode("errorifexists").parquet(target)
-            ledger.record(feed, fid, target)
-            done[fid] = target
-        folders[feed] = sorted(done.values())
+        files = {FileLedger.file_id(path, size): path for path, size, _ in list_files(spark, folder)}
+        new = {fid: path for fid, path in files.items() if fid not in done}
+        if new:
+            target = f"{root}/clean/{feed}/load-{uuid.uuid4().hex}"
+            rows = functools.reduce(DataFrame.unionByName, [reader(spark, path) for path in new.values()])
+            cleaner(rows).write.parquet(target)
+            ledger.record(feed, sorted(new), target)
+            done |= dict.fromkeys(new, target)
+        folders[feed] = sorted(set(done.values()))
     run = "inc-" + hashlib.sha256(json.dumps([folders, str(as_of)]).encode()).hexdigest()[:24]
     store = RunStore(spark, root)
     if store.current() != run:
@@ -280,7 +310,7 @@ def incremental_refresh(spark: SparkSession, sends_dir: str, leads_dir: str, inv
             *_monthly_tasks(store, run, sends, leads, invoices, as_of),
         ])
         store.publish(run)
-    define_views(spark, store, run, ("campaign_funnel", "monthly_funnel"))
+    define_views(spark, store, run, ALL_TABLES)
     return store.counts(run, ALL_TABLES)
 
 

@@ -32,7 +32,7 @@ WITH lead_rows AS (
     FROM bucketed_l GROUP BY ALL
 ), s AS (
     SELECT Month, Business, Channel, Master_Campaign_Name, Sent_Date, b, o, count(DISTINCT sk) AS Sale,
-        CAST(sum(CAST(amount AS DECIMAL(38, 6))) AS DOUBLE) AS Revenue
+        CAST(sum(CAST(amount AS DOUBLE)) AS DOUBLE) AS Revenue
     FROM bucketed_s GROUP BY ALL
 )
 SELECT COALESCE(l.Month, s.Month) AS Month, COALESCE(l.Business, s.Business) AS Business,

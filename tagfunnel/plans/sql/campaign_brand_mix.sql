@@ -21,7 +21,7 @@ WITH lb AS (
             OR regexp_full_match(substr(t, i - 1, 1), '[\s\p{Z}!-&(-/:-@\[-`{-~]')
             THEN upper(substr(t, i, 1)) ELSE substr(t, i, 1) END), '') AS brand,
         count(DISTINCT Invoice_number || '_' || COALESCE(Invoice_model_number, 'NA')) AS Total_Sale,
-        CAST(sum(CAST(Invoice_billing_amount AS DECIMAL(38, 6))) AS DOUBLE) AS Revenue
+        CAST(sum(CAST(Invoice_billing_amount AS DOUBLE)) AS DOUBLE) AS Revenue
     FROM ib GROUP BY ALL
 ), facts AS (
     SELECT COALESCE(l.utm_key, s.utm_key) AS utm_key, COALESCE(l.brand, s.brand) AS Brand_Name,

@@ -4,7 +4,7 @@ WITH lead_agg AS (
     WHERE utm_key IS NOT NULL GROUP BY utm_key
 ), sale_agg AS (
     SELECT utm_key, count(DISTINCT Invoice_number || Invoice_model_number) AS Sale,
-        CAST(sum(CAST(Invoice_billing_amount AS DECIMAL(38, 6))) AS DOUBLE) AS Revenue
+        CAST(sum(CAST(Invoice_billing_amount AS DOUBLE)) AS DOUBLE) AS Revenue
     FROM invoices_clean WHERE utm_key IS NOT NULL GROUP BY utm_key
 )
 SELECT r.Month, r.Business, r.Channel, r.Master_Campaign_Name, r.Sent_Date, r.Brand_Name,

@@ -6,7 +6,7 @@ WITH lead_agg AS (
     FROM campaign_rollup r LEFT JOIN lead_agg l ON r.utm_key = l.utm_key
 ), totals AS (
     SELECT Master_Campaign_Name AS m, CAST(sum(Lead) AS DOUBLE) AS L,
-        CAST(sum(CAST(Cost AS DECIMAL(38, 6))) AS DOUBLE) AS C
+        CAST(sum(CAST(Cost AS DOUBLE)) AS DOUBLE) AS C
     FROM perf GROUP BY 1
 ), lines AS (
     SELECT r.Master_Campaign_Name AS m, i.Invoice_billing_amount AS amount,
@@ -17,8 +17,8 @@ WITH lead_agg AS (
 ), sales AS (
     SELECT m, count(DISTINCT CASE WHEN p = 'Current' THEN sk END) AS CS,
         count(DISTINCT CASE WHEN p = 'Rolling' THEN sk END) AS RS,
-        CAST(sum(CASE WHEN p = 'Current' THEN CAST(amount AS DECIMAL(38, 6)) END) AS DOUBLE) AS CR,
-        CAST(sum(CASE WHEN p = 'Rolling' THEN CAST(amount AS DECIMAL(38, 6)) END) AS DOUBLE) AS RR
+        CAST(sum(CASE WHEN p = 'Current' THEN CAST(amount AS DOUBLE) END) AS DOUBLE) AS CR,
+        CAST(sum(CASE WHEN p = 'Rolling' THEN CAST(amount AS DOUBLE) END) AS DOUBLE) AS RR
     FROM lines WHERE m IS NOT NULL GROUP BY m
 ), b AS (
     SELECT t.m, t.L, t.C, CAST(COALESCE(s.CS, 0) AS DOUBLE) AS CS, CAST(COALESCE(s.RS, 0) AS DOUBLE) AS RS,

@@ -18,7 +18,7 @@ WITH lead_rows AS (
     FROM lead_rows LEFT JOIN buckets k ON lag BETWEEN k.lo AND k.hi GROUP BY ALL
 ), s AS (
     SELECT Month, Business, Channel, Master_Campaign_Name, Sent_Date, COALESCE(k.b, 'D90+') AS b,
-        count(DISTINCT sk) AS Sale, sum(CAST(amount AS DECIMAL(38, 6))) AS Revenue
+        count(DISTINCT sk) AS Sale, sum(CAST(amount AS DOUBLE)) AS Revenue
     FROM sale_rows LEFT JOIN buckets k ON lag BETWEEN k.lo AND k.hi GROUP BY ALL
 )
 SELECT CAST(sum(COALESCE(l.Lead, 0)) AS BIGINT) AS total_lead,

@@ -83,7 +83,7 @@ campaign_rollup AS (
         min(Brand_Name) AS Brand_Name, min(UTM_Campaign_Name) AS UTM_Campaign_Name,
         CAST(sum(Sent) AS BIGINT) AS Sent, CAST(sum(Delivered) AS BIGINT) AS Delivered,
         CAST(sum(Open_Count) AS BIGINT) AS Opened, CAST(sum(Click_Count) AS BIGINT) AS Clicked,
-        CAST(sum(CAST(Cost AS DECIMAL(38, 6))) AS DOUBLE) AS Cost
+        CAST(sum(CAST(Cost AS DOUBLE)) AS DOUBLE) AS Cost
     FROM sends_clean
     GROUP BY utm_key
 ),
@@ -118,10 +118,10 @@ monthly_kpis AS (
         CAST(f.Revenue AS DOUBLE) AS Revenue
     FROM (
         SELECT ev_month, ev_channel, sum(Lead) AS Lead, sum(Sale) AS Sale, sum(Revenue) AS Revenue FROM (
-            SELECT ev_month, ev_channel, count(DISTINCT Lead_Id) AS Lead, 0 AS Sale, CAST(0 AS DECIMAL(38, 6)) AS Revenue
+            SELECT ev_month, ev_channel, count(DISTINCT Lead_Id) AS Lead, 0 AS Sale, CAST(0 AS DOUBLE) AS Revenue
             FROM lead_events WHERE ev_channel IS NOT NULL GROUP BY ALL
             UNION ALL
-            SELECT ev_month, ev_channel, 0, count(DISTINCT sk), sum(CAST(Invoice_billing_amount AS DECIMAL(38, 6)))
+            SELECT ev_month, ev_channel, 0, count(DISTINCT sk), sum(CAST(Invoice_billing_amount AS DOUBLE))
             FROM sale_events WHERE ev_channel IS NOT NULL AND Invoice_Date IS NOT NULL GROUP BY ALL
         ) GROUP BY ALL
     ) f
@@ -132,7 +132,7 @@ monthly_kpis AS (
                  WHEN lower(Channel) LIKE '%push%' THEN 'Push Notification' END AS Channel,
             CAST(sum(Sent) AS BIGINT) AS Sent, CAST(sum(Delivered) AS BIGINT) AS Delivered,
             CAST(sum(Open_Count) AS BIGINT) AS Opened, CAST(sum(Click_Count) AS BIGINT) AS Clicked,
-            CAST(sum(CAST(Cost AS DECIMAL(38, 6))) AS DOUBLE) AS Cost
+            CAST(sum(CAST(Cost AS DOUBLE)) AS DOUBLE) AS Cost
         FROM sends_clean GROUP BY ALL
     ) sa ON f.ev_month = sa.Month AND f.ev_channel = sa.Channel
 )

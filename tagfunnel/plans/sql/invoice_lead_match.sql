@@ -13,7 +13,7 @@ WITH lines AS (
 )
 SELECT utm_key, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE linked) AS BIGINT) AS linked_lines,
     CAST(count(*) FILTER (WHERE same) AS BIGINT) AS same_key_lines,
-    CAST(sum(CAST(amount AS DECIMAL(38, 6))) AS DOUBLE) AS revenue,
-    CAST(sum(CAST(amount AS DECIMAL(38, 6))) FILTER (WHERE linked) AS DOUBLE) AS linked_revenue,
-    CAST(sum(CAST(amount AS DECIMAL(38, 6))) FILTER (WHERE same) AS DOUBLE) AS same_key_revenue
+    CAST(sum(CAST(amount AS DOUBLE)) AS DOUBLE) AS revenue,
+    CAST(sum(CAST(amount AS DOUBLE)) FILTER (WHERE linked) AS DOUBLE) AS linked_revenue,
+    CAST(sum(CAST(amount AS DOUBLE)) FILTER (WHERE same) AS DOUBLE) AS same_key_revenue
 FROM flagged GROUP BY utm_key

@@ -3,7 +3,7 @@ WITH lead_agg AS (
     SELECT utm_key, count(DISTINCT Lead_Id) AS Lead FROM leads_clean WHERE utm_key IS NOT NULL GROUP BY 1
 ), sale_agg AS (
     SELECT utm_key, count(DISTINCT Invoice_number || Invoice_model_number) AS Sale,
-        CAST(sum(CAST(Invoice_billing_amount AS DECIMAL(38, 6))) AS DOUBLE) AS Revenue
+        CAST(sum(CAST(Invoice_billing_amount AS DOUBLE)) AS DOUBLE) AS Revenue
     FROM invoices_clean WHERE utm_key IS NOT NULL GROUP BY 1
 ), perf AS (
     SELECT r.Master_Campaign_Name, r.Cost, COALESCE(l.Lead, 0) AS Lead, COALESCE(s.Sale, 0) AS Sale,
@@ -11,8 +11,8 @@ WITH lead_agg AS (
     FROM campaign_rollup r LEFT JOIN lead_agg l ON r.utm_key = l.utm_key LEFT JOIN sale_agg s ON r.utm_key = s.utm_key
 ), m AS (
     SELECT Master_Campaign_Name, count(*) AS keys, sum(Lead) AS Lead, sum(Sale) AS Sale,
-        CAST(sum(CAST(Revenue AS DECIMAL(38, 6))) AS DOUBLE) AS Revenue,
-        CAST(sum(CAST(Cost AS DECIMAL(38, 6))) AS DOUBLE) AS Cost
+        CAST(sum(CAST(Revenue AS DOUBLE)) AS DOUBLE) AS Revenue,
+        CAST(sum(CAST(Cost AS DOUBLE)) AS DOUBLE) AS Cost
     FROM perf WHERE Master_Campaign_Name IS NOT NULL GROUP BY 1
 ), ranked AS (
     SELECT *, row_number() OVER (ORDER BY Revenue DESC, Master_Campaign_Name) AS rnk FROM m

@@ -3,13 +3,13 @@ WITH cutoff AS (
     SELECT CAST(date_trunc('month', current_date - INTERVAL 3 MONTH) AS DATE) AS c
 ), stacked AS (
     SELECT ev_month, ev_channel, lower(regexp_replace(Lead_Brand, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS t,
-        count(DISTINCT Lead_Id) AS tl, 0 AS ts, CAST(0 AS DECIMAL(38, 6)) AS rev,
+        count(DISTINCT Lead_Id) AS tl, 0 AS ts, CAST(0 AS DOUBLE) AS rev,
         count(DISTINCT CASE WHEN Lead_Status = 'Qualified' THEN Lead_Id END) AS q,
         count(DISTINCT CASE WHEN Lead_Status = 'Unqualified' THEN Lead_Id END) AS u, 1 AS has_l, 0 AS has_s
     FROM lead_events WHERE ev_channel IS NOT NULL AND ev_month >= (SELECT c FROM cutoff) GROUP BY ALL
     UNION ALL
     SELECT ev_month, ev_channel, lower(regexp_replace(Invoice_brand_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')),
-        0, count(DISTINCT sk), sum(CAST(Invoice_billing_amount AS DECIMAL(38, 6))), 0, 0, 0, 1
+        0, count(DISTINCT sk), sum(CAST(Invoice_billing_amount AS DOUBLE)), 0, 0, 0, 1
     FROM sale_events WHERE ev_channel IS NOT NULL AND Invoice_Date IS NOT NULL AND ev_month >= (SELECT c FROM cutoff)
     GROUP BY ALL
 ), g AS (

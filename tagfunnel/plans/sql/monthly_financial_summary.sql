@@ -1,23 +1,24 @@
 -- Four metrics per month and channel with invoice lines; cost spread by revenue share.
 WITH bt AS (
     SELECT ev_month, ev_channel, conversion_type_new AS t, count(DISTINCT sk) AS S,
-        sum(CAST(Invoice_billing_amount AS DECIMAL(38, 6))) AS R
+        sum(CAST(Invoice_billing_amount AS DOUBLE)) AS R
     FROM sale_events WHERE ev_channel IS NOT NULL GROUP BY ALL
 ), g AS (
     SELECT ev_month, ev_channel,
-        CAST(COALESCE(sum(CASE WHEN t = 'Current' THEN S END), 0) AS DOUBLE) AS CS,
-        CAST(COALESCE(sum(CASE WHEN t = 'Rolling' THEN S END), 0) AS DOUBLE) AS RS,
-        CAST(COALESCE(sum(CASE WHEN t = 'Current' THEN R END), 0) AS DOUBLE) AS CR,
-        CAST(COALESCE(sum(CASE WHEN t = 'Rolling' THEN R END), 0) AS DOUBLE) AS RR
+        CAST(sum(CASE WHEN t = 'Current' THEN S ELSE 0 END) AS DOUBLE) AS CS,
+        CAST(sum(CASE WHEN t = 'Rolling' THEN S ELSE 0 END) AS DOUBLE) AS RS,
+        CAST(sum(CASE WHEN t = 'Current' THEN R ELSE 0 END) AS DOUBLE) AS CR,
+        CAST(sum(CASE WHEN t = 'Rolling' THEN R ELSE 0 END) AS DOUBLE) AS RR,
+        sum(R) AS TR
     FROM bt GROUP BY ALL
 ), lc AS (
     SELECT ev_month, ev_channel, count(DISTINCT Lead_Id) AS n FROM lead_events WHERE ev_channel IS NOT NULL GROUP BY ALL
 ), mc AS (
-    SELECT CAST(date_trunc('month', Sent_Date_clean) AS DATE) AS m, CAST(sum(CAST(Cost AS DECIMAL(38, 6))) AS DOUBLE) AS c
+    SELECT CAST(date_trunc('month', Sent_Date_clean) AS DATE) AS m, CAST(sum(CAST(Cost AS DOUBLE)) AS DOUBLE) AS c
     FROM sends_clean WHERE Sent_Date_clean IS NOT NULL GROUP BY 1
 ), x AS (
     SELECT g.*, CAST(COALESCE(lc.n, 0) AS DOUBLE) AS L,
-        (CR + RR) / NULLIF(sum(CR + RR) OVER (PARTITION BY g.ev_month), 0) * mc.c AS C
+        TR / NULLIF(sum(TR) OVER (PARTITION BY g.ev_month), 0) * mc.c AS C
     FROM g LEFT JOIN lc ON g.ev_month = lc.ev_month AND g.ev_channel = lc.ev_channel
     LEFT JOIN mc ON g.ev_month = mc.m
 )

@@ -1,9 +1,9 @@
 -- Each month's whole send cost spread over reporting channels by invoice revenue share.
 WITH per AS (
-    SELECT ev_month, ev_channel, CAST(sum(CAST(Invoice_billing_amount AS DECIMAL(38, 6))) AS DOUBLE) AS channel_revenue
+    SELECT ev_month, ev_channel, CAST(sum(CAST(Invoice_billing_amount AS DOUBLE)) AS DOUBLE) AS channel_revenue
     FROM sale_events WHERE ev_channel IS NOT NULL GROUP BY ALL
 ), mc AS (
-    SELECT CAST(date_trunc('month', Sent_Date_clean) AS DATE) AS m, CAST(sum(CAST(Cost AS DECIMAL(38, 6))) AS DOUBLE) AS month_cost
+    SELECT CAST(date_trunc('month', Sent_Date_clean) AS DATE) AS m, CAST(sum(CAST(Cost AS DOUBLE)) AS DOUBLE) AS month_cost
     FROM sends_clean WHERE Sent_Date_clean IS NOT NULL GROUP BY 1
 ), w AS (
     SELECT *, sum(channel_revenue) OVER (PARTITION BY ev_month) AS month_revenue FROM per

@@ -7,6 +7,8 @@ reports read.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,7 +116,21 @@ class Cleaned:
     def from_feeds(cls, feeds) -> "Cleaned":
         return cls(clean_sends(feeds.sends), clean_leads(feeds.leads), clean_invoices(feeds.invoices))
 
-    def report_inputs(self) -> "Cleaned":
-        """Only the columns the reports read, so that storing them costs a fraction of the feeds."""
-        return Cleaned(self.sends.select(*SEND_REPORT_COLUMNS), self.leads.select(*LEAD_REPORT_COLUMNS),
-                       self.invoices.select(*INVOICE_REPORT_COLUMNS))
+
+class ReportInputs:
+    """The cleaned columns that the reports read; a feed is read only when a report asks for it."""
+
+    def __init__(self, feeds):
+        self._feeds = feeds
+
+    @functools.cached_property
+    def sends(self) -> DataFrame:
+        return clean_sends(self._feeds.sends).select(*SEND_REPORT_COLUMNS)
+
+    @functools.cached_property
+    def leads(self) -> DataFrame:
+        return clean_leads(self._feeds.leads).select(*LEAD_REPORT_COLUMNS)
+
+    @functools.cached_property
+    def invoices(self) -> DataFrame:
+        return clean_invoices(self._feeds.invoices).select(*INVOICE_REPORT_COLUMNS)

@@ -11,13 +11,11 @@ The root folder comes from the caller or from the session's
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_FALLBACK: dict[int, str] = {}
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -67,15 +65,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(path, length, modification time) of the data files directly in a folder."""
+    """(path, length, modification time) of the data files in a folder and its partition folders, or of one file."""
     fs, target = _jvm_path(spark, path)
     if not fs.exists(target):
         return []
-    out = []
-    for st in fs.listStatus(target):
-        name = st.getPath().getName()
-        if st.isFile() and not name.startswith((".", "_")):
-            out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    out, files, root = [], fs.listFiles(target, True), fs.resolvePath(target).toString()
+    while files.hasNext():
+        st = files.next()
+        name = st.getPath().toString()
+        inside = name.removeprefix(root).strip("/").split("/")
+        if not any(part.startswith((".", "_")) for part in inside if "=" not in part):
+            out.append((name, int(st.getLen()), int(st.getModificationTime())))
     return sorted(out)
 
 
@@ -94,19 +94,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's shared checkpoint folder.
 
     ``spark.checkpoint.dir`` is read from the session; failing that, a
-    checkpoint folder already set on the SparkContext is used. Only a local
-    session with neither gets a fresh temporary folder, which then also
-    becomes its checkpoint folder; on a cluster one of the two is required.
+    checkpoint folder already set on the SparkContext is used, and failing
+    both, the warehouse folder, which a cluster shares as well.
     """
     sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not base:
-        key = id(sc)
-        if key not in _LOCAL_FALLBACK:
-            if not sc.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-            _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="tagfunnel-")
-        base = _LOCAL_FALLBACK[key]
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir() \
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{base.rstrip('/')}/rdd-checkpoints")
     return "/".join([base.rstrip("/"), "tagfunnel", *parts])
@@ -119,10 +112,6 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @classmethod
-    def default(cls, spark: SparkSession) -> "TableStore":
-        return cls(spark, work_dir(spark, "tables"))
-
     def _pointers(self, name: str) -> str:
         return f"{self.root}/{name}/_published"
 
@@ -166,19 +155,3 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"no stored table {name} under {self.root}")
         return self.spark.read.parquet(path)
-
-    def view(self, name: str, df: DataFrame) -> DataFrame:
-        """Name a query over stored tables without storing it."""
-        df.createOrReplaceTempView(name)
-        return self.spark.table(name)
-
-
-def replace_table(df: DataFrame, store: TableStore, name: str) -> DataFrame:
-    """Full-refresh materialisation of ``df`` as table ``name``; later steps read the stored table."""
-    return store.replace(name, df)
-
-
-def replace_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a query without storing it (a session view), and return the view."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagfunnel.functions import bare_sale_key, ratio
+from tagfunnel.functions import bare_sale_key, money_sum, ratio
 from tagfunnel.operators.aggregates import campaign_rollup
 from tagfunnel.operators.ranking import first_per_key
 from tagfunnel.plans.campaign import PERFORMANCE_COLUMNS
@@ -33,8 +33,11 @@ from tagfunnel.sources.cleaning import clean_invoices, clean_leads
 from tagfunnel.sources.feeds import INVOICE_SCHEMA, MESSAGE_SCHEMA
 from tagfunnel.sources.store import TableStore, _jvm_path, path_exists
 
+# Files taken into one micro-batch, so that a backlog is worked off in few large batches.
+FILES_PER_BATCH = 1000
 
-def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+
+def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of a landing folder, oldest first, a few files per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", False).parquet(folder))
@@ -84,8 +87,8 @@ def streaming_read_rate(spark: SparkSession, landing: str, root: str) -> DataFra
     stream = read_landing(spark, landing, MESSAGE_SCHEMA)
     counts = stream.groupBy(F.dayofweek("SENT").alias("Day_Number"), F.hour("SENT").alias("Hour")).agg(
         F.count(F.lit(1)).alias("Sent_Count"), F.count("READ").alias("Read_Count"))
-    _run(_start(counts, "complete", snapshot_sink(store, "read_rate_counts"), f"{root}/checkpoints/read_rate"))
-    return read_rate_from_counts(store.read("read_rate_counts"))
+    _run(_start(counts, "complete", snapshot_sink(store, "read_rate", read_rate_from_counts), f"{root}/checkpoints/read_rate"))
+    return store.read("read_rate")
 
 
 def streaming_hourly_reads(spark: SparkSession, landing: str, root: str) -> DataFrame:
@@ -203,7 +206,7 @@ def streaming_campaign_performance(spark: SparkSession, sends: DataFrame, leads_
 
     ``sends`` is the cleaned send table. Three stateful streams keep, per
     campaign key, the distinct lead ids, the distinct unguarded sale keys and
-    the summed revenue; the table joins them to the send rollup.
+    the summed revenue; the stored table joins them to the send rollup.
     """
     store = TableStore(spark, root)
     lead_schema = landing_schema(spark, leads_landing)
@@ -220,7 +223,7 @@ def streaming_campaign_performance(spark: SparkSession, sends: DataFrame, leads_
         .where(F.col("bare").isNotNull()).dropDuplicates(["utm_key", "bare"]) \
         .groupBy("utm_key").agg(F.count(F.lit(1)).alias("Sale"))
     revenue = lines.where(F.col("utm_key").isNotNull()).groupBy("utm_key").agg(
-        F.sum(F.col("Invoice_billing_amount").try_cast("decimal(38,6)")).alias("Revenue"))
+        money_sum(F.col("Invoice_billing_amount")).alias("Revenue"))
 
     for name, df in (("lead_counts", lead_counts), ("sale_counts", sale_counts), ("revenue", revenue)):
         _run(_start(df, "complete", snapshot_sink(store, name), f"{root}/checkpoints/{name}"))
@@ -233,7 +236,8 @@ def streaming_campaign_performance(spark: SparkSession, sends: DataFrame, leads_
         "Sale": F.coalesce(F.col("Sale"), F.lit(0)).cast("long"),
         "Revenue": F.coalesce(F.col("Revenue").cast("double"), F.lit(0.0)),
     })
-    return joined.withColumn("ROAS", ratio(F.col("Revenue"), F.col("Cost"))).select(*PERFORMANCE_COLUMNS)
+    performance = joined.withColumn("ROAS", ratio(F.col("Revenue"), F.col("Cost"))).select(*PERFORMANCE_COLUMNS)
+    return store.replace("campaign_performance", performance)
 
 
 __all__ = ["landing_schema", "read_landing", "snapshot_sink", "streaming_campaign_performance",

@@ -44,11 +44,6 @@ def test_performance_reads_only_needed_columns(spark, data_root):
 
 
 def test_message_filters_reach_the_scan(spark, data_root):
-    from tagfunnel.plans.messages import read_delay_by_hour
-    from tagfunnel.sources.feeds import Feeds
-
-    messages = Feeds(spark, os.path.join(data_root, "sf0.001")).messages
-    plan = messages.where("READ IS NOT NULL").select("SENT", "READ")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(READ)]" in plan
+    plan = _plan(jobs.approx_read_delay_quantiles(spark, os.path.join(data_root, "sf0.001")))
+    assert "IsNotNull(READ)" in plan.split("PushedFilters")[1]
     assert "Recipient" not in plan.split("ReadSchema")[-1]
-    assert read_delay_by_hour is not None

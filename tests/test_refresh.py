@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import shutil
 import uuid
+from collections import Counter
 
 import pytest
 
+from helpers import normalized
+from tagfunnel import jobs
+from tagfunnel.plans import campaign as C
+from tagfunnel.plans import monthly as M
 from tagfunnel.plans import refresh as R
 from tagfunnel.sources.feeds import INVOICES, LEADS, SENDS
 
@@ -30,7 +35,7 @@ def test_full_refresh_publishes_fifteen_tables_and_survives_a_bad_run(spark, dat
     store = R.RunStore(spark, root)
     first = store.current()
     assert store.read_current("campaign_performance").count() == counts["campaign_performance"]
-    assert spark.table("campaign_funnel").count() == 6 * counts["campaign_performance"]
+    assert spark.newSession().table("campaign_funnel").count() == 6 * counts["campaign_performance"]
 
     bad = spark.read.parquet(feeds[0]).limit(1).selectExpr("*").withColumnRenamed("Sent_Date", "__d") \
         .selectExpr("*", "'2024-13-45' AS Sent_Date").drop("__d").select(*spark.read.parquet(feeds[0]).columns)
@@ -38,18 +43,53 @@ def test_full_refresh_publishes_fifteen_tables_and_survives_a_bad_run(spark, dat
     with pytest.raises(Exception):
         R.refresh_all_reports(spark, *feeds, root, "2024-07-15")
     assert store.current() == first
+    assert spark.newSession().table("campaign_funnel").count() == 6 * counts["campaign_performance"]
     assert store.read_current("campaign_performance").count() == counts["campaign_performance"]
 
 
-def test_resume_skips_finished_tables(spark, data_root, scratch_dir):
+def test_only_an_unpublished_run_is_resumed(spark, data_root, scratch_dir):
     feeds = _copy_feeds(f"{data_root}/sf0.001", f"{scratch_dir}/feeds-{uuid.uuid4().hex[:8]}")
     root = f"{scratch_dir}/refresh-{uuid.uuid4().hex[:8]}"
-    R.refresh_all_reports(spark, *feeds, root, "2024-07-15")
     store = R.RunStore(spark, root)
-    run = store.current()
-    before = {t: store.table_path(run, t) for t in R.ALL_TABLES}
-    R.refresh_all_reports(spark, *feeds, root, "2024-07-15")
-    assert {t: store.table_path(run, t) for t in R.ALL_TABLES} == before
+    stopped = "full-" + R.run_id_for(spark, list(feeds), "2024-07-15")
+    store.write(stopped, "sends_clean", R.clean_sends(R.read_sends(spark, feeds[0])))
+    before = store.table_path(stopped, "sends_clean")
+    first = dict(R.refresh_all_reports(spark, *feeds, root, "2024-07-15").collect())
+    assert store.current() == stopped and store.table_path(stopped, "sends_clean") == before
+    assert dict(R.refresh_all_reports(spark, *feeds, root, "2024-07-15").collect()) == first
+    assert store.current() != stopped
+
+
+def test_new_partitions_appear_in_refresh_and_reports(spark, data_root, scratch_dir):
+    folder = f"{scratch_dir}/parts-{uuid.uuid4().hex[:8]}"
+    for t in (SENDS, LEADS, INVOICES):
+        os.makedirs(f"{folder}/{t}.parquet/day=1")
+        shutil.copy(f"{data_root}/sf0.001/{t}.parquet", f"{folder}/{t}.parquet/day=1/a.parquet")
+    feeds = [f"{folder}/{t}.parquet" for t in (SENDS, LEADS, INVOICES)]
+    root = f"{scratch_dir}/refresh-{uuid.uuid4().hex[:8]}"
+    first = dict(R.refresh_all_reports(spark, *feeds, root, "2024-07-15").collect())
+    loaded = dict(R.incremental_refresh(spark, *feeds, f"{root}-inc", "2024-07-15").collect())
+    attributed = jobs.lead_campaign_attribution(spark, folder).count()
+    os.makedirs(f"{feeds[1]}/day=2")
+    shutil.copy(f"{data_root}/sf0.001/{LEADS}.parquet", f"{feeds[1]}/day=2/b.parquet")
+    assert dict(R.refresh_all_reports(spark, *feeds, root, "2024-07-15").collect())["leads_clean"] \
+        == 2 * first["leads_clean"]
+    assert jobs.lead_campaign_attribution(spark, folder).count() == 2 * attributed
+    again = dict(R.incremental_refresh(spark, *feeds, f"{root}-inc", "2024-07-15").collect())
+    assert loaded["leads_clean"] == first["leads_clean"] and again["leads_clean"] == 2 * first["leads_clean"]
+
+
+def test_report_reads_only_its_own_feeds(spark, data_root, scratch_dir):
+    folder = f"{scratch_dir}/sends-only-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    shutil.copy(f"{data_root}/sf0.001/{SENDS}.parquet", f"{folder}/{SENDS}.parquet")
+    assert jobs.campaign_rollup_by_key(spark, folder).count() > 0
+
+
+def test_sorted_reports_keep_their_order(spark, data_root):
+    for report, order in ((jobs.conversion_curve, C.CURVE_ORDER), (jobs.monthly_financial_summary, M.SUMMARY_ORDER)):
+        rows = [tuple(r[c] for c in order) for r in report(spark, f"{data_root}/sf0.01").collect()]
+        assert rows == sorted(rows, key=lambda r: [(v is not None, v) for v in r]) and len(rows) > 10
 
 
 def test_incremental_equals_full_rebuild(spark, data_root, scratch_dir):
@@ -69,6 +109,11 @@ def test_incremental_equals_full_rebuild(spark, data_root, scratch_dir):
     full = dict(R.refresh_all_reports(spark, landing[SENDS], landing[LEADS], landing[INVOICES],
                                       f"{base}/full", "2024-07-15").collect())
     assert grown == full
+    grown_run, full_run = R.RunStore(spark, root), R.RunStore(spark, f"{base}/full")
+    for name in R.ALL_TABLES:
+        pair = [Counter(map(repr, normalized(map(tuple, store.read_current(name).collect())).elements()))
+                for store in (grown_run, full_run)]
+        assert pair[0] == pair[1], name
     assert grown["leads_clean"] == 2 * first["leads_clean"]
     ledger = R.FileLedger(spark, root)
     assert all(len(ledger.loaded(t)) == 2 for t in landing)
