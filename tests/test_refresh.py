@@ -5,11 +5,10 @@ from __future__ import annotations
 import os
 import shutil
 import uuid
-from collections import Counter
 
 import pytest
 
-from helpers import normalized
+from helpers import differing
 from tagfunnel import jobs
 from tagfunnel.plans import campaign as C
 from tagfunnel.plans import monthly as M
@@ -111,9 +110,8 @@ def test_incremental_equals_full_rebuild(spark, data_root, scratch_dir):
     assert grown == full
     grown_run, full_run = R.RunStore(spark, root), R.RunStore(spark, f"{base}/full")
     for name in R.ALL_TABLES:
-        pair = [Counter(map(repr, normalized(map(tuple, store.read_current(name).collect())).elements()))
-                for store in (grown_run, full_run)]
-        assert pair[0] == pair[1], name
+        pair = [[tuple(r) for r in store.read_current(name).collect()] for store in (grown_run, full_run)]
+        assert differing(*pair) == ([], []), name
     assert grown["leads_clean"] == 2 * first["leads_clean"]
     ledger = R.FileLedger(spark, root)
     assert all(len(ledger.loaded(t)) == 2 for t in landing)
