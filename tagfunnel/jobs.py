@@ -12,9 +12,12 @@ import datetime as _dt
 import hashlib
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tagfunnel.plans import campaign as C
+from tagfunnel.plans import conversion as CV
+from tagfunnel.plans import customers as CU
 from tagfunnel.plans import leads as LD
 from tagfunnel.plans import messages as MS
 from tagfunnel.plans import monthly as M
@@ -211,6 +214,40 @@ def lead_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return LD.lead_identity_resolution(Feeds(spark, data_dir).leads)
 
 
+def lead_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the lead exports into the stored status history and return the stored table.
+
+    The statuses seen at each export time are stored beside it: a late export
+    can split a period, which the periods alone would not tell.
+    """
+    store = _store(spark, data_dir)
+    seen = Feeds(spark, data_dir).leads.select("Lead_Id", "Updated_At", "Lead_Status")
+    if store.exists("lead_status_sightings"):
+        seen = seen.unionByName(store.read("lead_status_sightings"))
+    seen = store.replace("lead_status_sightings", LD.status_sightings(seen))
+    return store.replace("lead_status_history", LD.lead_status_history(seen))
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice revenue shared among the campaigns that brought the buyer in."""
+    f = Feeds(spark, data_dir)
+    return LD.multi_touch_attribution(f.leads, f.invoices)
+
+
+def lead_conversion_score(spark: SparkSession, data_dir: str, cut_off: str = "2024-06-01") -> DataFrame:
+    """Learn and store the conversion model, then score the leads that started on or after ``cut_off`` with it."""
+    f, store, day = Feeds(spark, data_dir), _store(spark, data_dir), _dt.date.fromisoformat(cut_off)
+    name, version = "lead_conversion_model", f"v-{uuid.uuid4().hex}"
+    CV.learn_conversion(f.leads, f.invoices, day).save(f"{store.root}/{name}/{version}")
+    store.publish(name, version)
+    return CV.lead_conversion_score(PipelineModel.load(store.current_path(name)), f.leads, f.invoices, day)
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, sales and revenue scores of every customer."""
+    return CU.customer_value_scores(clean_invoices(Feeds(spark, data_dir).invoices))
+
+
 # Refresh ------------------------------------------------------------------------------------
 
 def publish_report_catalog(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -277,6 +314,10 @@ def message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, data_dir).replace("message_dedup", MS.message_dedup(_messages(spark, data_dir)))
 
 
+def contact_fatigue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MS.contact_fatigue_curve(_messages(spark, data_dir))
+
+
 def send_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _clean(spark, data_dir)
     return MS.send_log_reconciliation(c.sends, _messages(spark, data_dir))

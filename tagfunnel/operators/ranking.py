@@ -43,3 +43,21 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) ->
     """One row per key: the first by ``order``. Partitions hold one key's rows each."""
     w = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+
+
+def rows_below(df: DataFrame, value: str, name: str) -> DataFrame:
+    """(value, ``name``): for every distinct non-null value, how many rows of ``df`` have a smaller one.
+
+    The distinct values are sorted over the whole cluster and checkpointed;
+    each adds up the rows before it in its own partition to the total of the
+    partitions before, so no task sees more than one partition.
+    """
+    work_dir(df.sparkSession)
+    tally = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__c")) \
+        .orderBy(value).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = tally.groupBy("__pid").agg(F.sum("__c").alias("__n")) \
+        .select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    inside = Window.partitionBy("__pid").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return tally.withColumn("__inside", F.coalesce(F.sum("__c").over(inside), F.lit(0))).join(parts, "__pid") \
+        .select(value, (F.col("__offset") + F.col("__inside")).alias(name))

@@ -7,7 +7,7 @@ stored. Counts include repeated log rows unless a report says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagfunnel.functions import (
@@ -164,24 +164,62 @@ def message_dedup(messages: DataFrame) -> DataFrame:
     return first_per_key(messages, ["message_id"], dedup_order()).select(*MESSAGE_COLUMNS)
 
 
-def send_log_reconciliation(sends: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per campaign key and day: send rows and volume typed in the sheet against messages logged.
+def contact_fatigue_curve(messages: DataFrame) -> DataFrame:
+    """Read share by how many other messages the recipient got in the 7 * 24 hours before.
+
+    Each message counts once; those without a recipient are left out, and
+    messages sent at the same instant do not count for each other.
 
-    The log side counts distinct message ids overall, delivered and read; it
-    groups by (key, day, id) first, so the three distinct counts need one
-    shuffle and a hot key spreads over all partitions.
+    A message adds one to its recipient's running count after it was sent and
+    takes it away again once seven days are over. The running count is built
+    from a total per day and the changes inside the day, so that a recipient
+    of very many messages spreads over tasks by day.
     """
-    sheet = sends.where(F.col("utm_key").isNotNull() & F.col("Sent_Date_clean").isNotNull()) \
-        .groupBy("utm_key", F.col("Sent_Date_clean").alias("day")).agg(
-            F.count(F.lit(1)).alias("sheet_rows"), F.sum("Sent").alias("sheet_sent"))
-    log = messages.where(F.col("UTM_Campaign_Name").isNotNull() & F.col("SENT").isNotNull()).withColumns({
-        "utm_key": normalize_key(F.col("UTM_Campaign_Name")), "day": F.to_date(F.col("SENT"))})
-    per_msg = log.groupBy("utm_key", "day", "message_id").agg(
+    week = 7 * 24 * 3600 * 1_000_000
+    sent = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("SENT"))
+    instants = message_dedup(messages).where(F.col("Recipient").isNotNull()).groupBy("Recipient", sent.alias("at")) \
+        .agg(F.count(F.lit(1)).alias("messages"), F.count("READ").alias("reads"))
+    changes = instants.select("Recipient", F.inline(F.array(
+        F.struct("at", F.col("messages").alias("change"), "messages", "reads"),
+        F.struct((F.col("at") + week).alias("at"), (-F.col("messages")).alias("change"),
+                 F.lit(0).cast("long").alias("messages"), F.lit(0).cast("long").alias("reads"))))) \
+        .withColumn("day", F.floor(F.col("at") / (24 * 3600 * 1_000_000)))
+    earlier_days = Window.partitionBy("Recipient").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = changes.groupBy("Recipient", "day").agg(F.sum("change").alias("change")) \
+        .select("Recipient", "day", F.coalesce(F.sum("change").over(earlier_days), F.lit(0)).alias("carried"))
+    earlier_today = Window.partitionBy("Recipient", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    counted = changes.withColumn("today", F.coalesce(F.sum("change").over(earlier_today), F.lit(0))) \
+        .where("messages > 0").join(carried, ["Recipient", "day"])
+    return counted.groupBy((F.col("carried") + F.col("today")).alias("recent_messages")) \
+        .agg(F.sum("messages").alias("messages"), F.sum("reads").alias("reads")) \
+        .withColumn("read_share", F.col("reads") / F.col("messages"))
+
+
+def logged_messages(messages: DataFrame) -> DataFrame:
+    """Distinct message ids per campaign key and day of sending: all, delivered and read.
+
+    Grouping by (key, day, id) first lets the three distinct counts share one
+    shuffle and spreads a hot key over all partitions.
+    """
+    per_msg = keyed_log(messages).groupBy("utm_key", "day", "message_id").agg(
         F.max(F.col("DELIVERED").isNotNull()).alias("__d"), F.max(F.col("READ").isNotNull()).alias("__r"))
-    logged = per_msg.groupBy("utm_key", "day").agg(
+    return per_msg.groupBy("utm_key", "day").agg(
         F.count("message_id").alias("logged"),
         F.count_if(F.col("message_id").isNotNull() & F.col("__d")).alias("delivered"),
         F.count_if(F.col("message_id").isNotNull() & F.col("__r")).alias("read"))
+
+
+def keyed_log(messages: DataFrame) -> DataFrame:
+    """Log rows that have a campaign tag and a send time, with ``utm_key`` and ``day``."""
+    return messages.where(F.col("UTM_Campaign_Name").isNotNull() & F.col("SENT").isNotNull()).withColumns({
+        "utm_key": normalize_key(F.col("UTM_Campaign_Name")), "day": F.to_date(F.col("SENT"))})
+
+
+def compare_with_sheet(sends: DataFrame, logged: DataFrame) -> DataFrame:
+    """Send rows and volume typed in the sheet next to :func:`logged_messages`, per campaign key and day."""
+    sheet = sends.where(F.col("utm_key").isNotNull() & F.col("Sent_Date_clean").isNotNull()) \
+        .groupBy("utm_key", F.col("Sent_Date_clean").alias("day")).agg(
+            F.count(F.lit(1)).alias("sheet_rows"), F.sum("Sent").alias("sheet_sent"))
     out = sheet.join(logged, ["utm_key", "day"], "full")
     rows_present = F.col("sheet_rows").isNotNull()
     return out.select(
@@ -191,8 +229,13 @@ def send_log_reconciliation(sends: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def send_log_reconciliation(sends: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per campaign key and day: send rows and volume typed in the sheet against messages logged."""
+    return compare_with_sheet(sends, logged_messages(messages))
+
+
 __all__ = [
     "approx_read_delay_quantiles", "approx_recipients_by_campaign", "best_send_slot_per_campaign",
-    "message_dedup", "read_delay_by_hour", "read_rate_by_campaign", "read_rate_by_channel_slot",
+    "compare_with_sheet", "contact_fatigue_curve", "keyed_log", "logged_messages", "message_dedup", "read_delay_by_hour", "read_rate_by_campaign", "read_rate_by_channel_slot",
     "send_log_reconciliation", "send_time_read_rate",
 ]

@@ -7,9 +7,11 @@ from tagfunnel.streaming.pipelines import (
     streaming_lead_state,
     streaming_message_dedup,
     streaming_read_rate,
+    streaming_send_log_reconciliation,
 )
 
 __all__ = [
     "stream_message_log", "streaming_campaign_performance", "streaming_hourly_reads",
     "streaming_lead_state", "streaming_message_dedup", "streaming_read_rate",
+    "streaming_send_log_reconciliation",
 ]

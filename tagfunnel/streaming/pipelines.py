@@ -27,7 +27,13 @@ from tagfunnel.functions import bare_sale_key, money_sum, ratio
 from tagfunnel.operators.aggregates import campaign_rollup
 from tagfunnel.operators.ranking import first_per_key
 from tagfunnel.plans.campaign import PERFORMANCE_COLUMNS
-from tagfunnel.plans.messages import MESSAGE_COLUMNS, dedup_order, read_rate_from_counts
+from tagfunnel.plans.messages import (
+    MESSAGE_COLUMNS,
+    compare_with_sheet,
+    dedup_order,
+    keyed_log,
+    read_rate_from_counts,
+)
 from tagfunnel.plans.quality import LEAD_COLUMNS, merge_lead_state
 from tagfunnel.sources.cleaning import clean_invoices, clean_leads
 from tagfunnel.sources.feeds import INVOICE_SCHEMA, MESSAGE_SCHEMA
@@ -110,6 +116,28 @@ def streaming_hourly_reads(spark: SparkSession, landing: str, root: str) -> Data
     return store.read("hourly_reads").select("window_start", "messages", "reads")
 
 
+def streaming_send_log_reconciliation(spark: SparkSession, sends: DataFrame, landing: str, root: str) -> DataFrame:
+    """Send sheet against message log per campaign key and day, kept current as the log arrives.
+
+    ``sends`` is the cleaned send table; every micro-batch stores the whole
+    comparison anew. The state store keeps one fact per (key, day, message)
+    for logged, delivered and read, so a copy logged days later adds only what
+    the first copy did not show yet.
+    """
+    store = TableStore(spark, root)
+    name = "send_log_reconciliation"
+    facts = keyed_log(read_landing(spark, landing, MESSAGE_SCHEMA)).select("utm_key", "day", "message_id", F.explode(
+        F.array(F.lit("logged"), F.when(F.col("DELIVERED").isNotNull(), F.lit("delivered")),
+                F.when(F.col("READ").isNotNull(), F.lit("read")))).alias("kind")) \
+        .where(F.col("kind").isNotNull() & F.col("message_id").isNotNull()) \
+        .dropDuplicates(["utm_key", "day", "message_id", "kind"])
+    counts = facts.groupBy("utm_key", "day").agg(
+        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in ("logged", "delivered", "read")])
+    sink = snapshot_sink(store, name, lambda logged: compare_with_sheet(sends, logged))
+    _run(_start(counts, "complete", sink, f"{root}/checkpoints/{name}"))
+    return store.read(name)
+
+
 def streaming_message_dedup(spark: SparkSession, landing: str, root: str) -> DataFrame:
     """Append each message once to the stored message table, dropping copies logged later.
 
@@ -242,4 +270,4 @@ def streaming_campaign_performance(spark: SparkSession, sends: DataFrame, leads_
 
 __all__ = ["landing_schema", "read_landing", "snapshot_sink", "streaming_campaign_performance",
            "streaming_hourly_reads", "streaming_lead_state", "streaming_message_dedup", "streaming_read_rate",
-           "stream_message_log"]
+           "streaming_send_log_reconciliation", "stream_message_log"]
