@@ -245,13 +245,10 @@ def lead_sale_lag_pairs(leads: DataFrame, invoices: DataFrame) -> DataFrame:
     lag is invoice day minus lead day, raised to 1. Every (key, lag) that occurs
     gets a row; NULL sale keys are not counted and repeated rows add nothing.
 
-    Counting works on day pairs per key. Leads and sales seen on one day of
-    their key are counted through per-day tallies (their pairs through tally
-    products); a lead or sale seen on several days meets the other side's
-    per-day tallies, and only pairs of two such entities are listed.
+    Leads and sales of a key never meet one by one: those seen on the same set
+    of days are tallied together, and each pair of day sets counts once, with
+    the product of its tallies, for every lag between its days.
     """
-    from pyspark.sql import Window
-
     day_pairs = _day_pairs(leads, invoices)
     inv_lags = day_pairs.select("utm_key", "Invoice_Date", "lag").distinct()
     lead_lags = day_pairs.select("utm_key", "Lead_Date", "lag").distinct()
@@ -265,31 +262,16 @@ def lead_sale_lag_pairs(leads: DataFrame, invoices: DataFrame) -> DataFrame:
     lead_counts = _count_by_lag(lead_rows, ["utm_key"], "Lead_Id", "Lead_Date", lead_lags) \
         .withColumnRenamed("__cnt", "leads")
 
-    lead_n = lead_rows.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("utm_key", "Lead_Id")))
-    sale_n = sales.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("utm_key", "sale_key")))
-    single_leads = lead_n.where(F.col("__n") == 1).groupBy("utm_key", "Lead_Date") \
-        .agg(F.count(F.lit(1)).alias("__nl"))
-    single_sales = sale_n.where(F.col("__n") == 1).groupBy("utm_key", "Invoice_Date") \
-        .agg(F.count(F.lit(1)).alias("__ns"))
-    multi_leads = lead_n.where(F.col("__n") > 1).drop("__n")
-    multi_sales = sale_n.where(F.col("__n") > 1).drop("__n")
-    # Single-day lead with single-day sale: one lag per pair, counted by tally products.
-    both_single = single_leads.join(single_sales, "utm_key").withColumn("lag", _lag()) \
-        .groupBy("utm_key", "lag").agg(F.sum(F.col("__nl") * F.col("__ns")).alias("__cnt"))
-    # Multi-day lead with single-day sales: the lead's distinct lags per sale day, times that day's tally.
-    multi_lead_single_sale = multi_leads.join(single_sales, "utm_key").withColumn("lag", _lag()) \
-        .select("utm_key", "Lead_Id", "Invoice_Date", "lag", "__ns").distinct() \
-        .groupBy("utm_key", "lag").agg(F.sum("__ns").alias("__cnt"))
-    # Single-day leads with a multi-day sale, symmetrically.
-    single_lead_multi_sale = multi_sales.join(single_leads, "utm_key").withColumn("lag", _lag()) \
-        .select("utm_key", "sale_key", "Lead_Date", "lag", "__nl").distinct() \
-        .groupBy("utm_key", "lag").agg(F.sum("__nl").alias("__cnt"))
-    # Only pairs of two multi-day entities are listed one by one.
-    both_multi = multi_leads.join(multi_sales, "utm_key").withColumn("lag", _lag()) \
-        .select("utm_key", "lag", "Lead_Id", "sale_key").distinct() \
-        .groupBy("utm_key", "lag").agg(F.count(F.lit(1)).alias("__cnt"))
-    pair_counts = both_single.unionByName(multi_lead_single_sale).unionByName(single_lead_multi_sale) \
-        .unionByName(both_multi).groupBy("utm_key", "lag").agg(F.sum("__cnt").alias("pair_count"))
+    def day_sets(rows: DataFrame, entity: str, day: str, tally: str) -> DataFrame:
+        return rows.groupBy("utm_key", entity).agg(F.sort_array(F.collect_set(day)).alias(f"{day}s")) \
+            .groupBy("utm_key", f"{day}s").agg(F.count(F.lit(1)).alias(tally))
+
+    lags = F.array_distinct(F.flatten(F.transform("Invoice_Dates", lambda sold: F.transform(
+        "Lead_Dates", lambda created: F.greatest(F.datediff(sold, created), F.lit(1))))))
+    pair_counts = day_sets(lead_rows, "Lead_Id", "Lead_Date", "__nl") \
+        .join(day_sets(sales, "sale_key", "Invoice_Date", "__ns"), "utm_key") \
+        .select("utm_key", F.explode(lags).alias("lag"), (F.col("__nl") * F.col("__ns")).alias("__cnt")) \
+        .groupBy("utm_key", "lag").agg(F.sum("__cnt").alias("pair_count"))
 
     out = occurring.join(sale_counts, ["utm_key", "lag"], "left") \
         .join(lead_counts, ["utm_key", "lag"], "left").join(pair_counts, ["utm_key", "lag"], "left")

@@ -1,9 +1,10 @@
 """Read propensity: the chance that a message is read, from when and how it was sent.
 
-A logistic regression on one-hot send weekday, hour, channel, template and
+A logistic regression on hashed send weekday, hour, channel, template and
 campaign key, fitted with Spark ML (distributed gradient steps over the
 cluster), evaluated on a held-out share of the log, and applied to every
-message to give a predicted read rate per channel and send slot.
+message to give a predicted read rate per channel and send slot. Hashing keeps
+the list of campaign keys, which grows with the log, off the driver.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +38,11 @@ def propensity_features(messages: DataFrame) -> DataFrame:
 
 
 def propensity_pipeline(reg: float = 0.01, iterations: int = 50) -> Pipeline:
-    """Index and one-hot encode the send attributes, then fit a logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL] + list(NUMBERED),
-                            outputCols=[f"{c}_vec" for c in (*CATEGORICAL, *NUMBERED)], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in (*CATEGORICAL, *NUMBERED)], outputCol="features")
+    """Hash the send attributes, each value a category, then fit a logistic regression."""
+    hasher = FeatureHasher(inputCols=[*CATEGORICAL, *NUMBERED], outputCol="features", categoricalCols=list(NUMBERED),
+                           numFeatures=1 << 18)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=iterations)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[hasher, lr])
 
 
 def read_propensity(messages: DataFrame, holdout: float = 0.2, seed: int = 17) -> DataFrame:
