@@ -11,7 +11,6 @@ re-running after a stop finds the tables already finished and skips them.
 from __future__ import annotations
 
 import datetime as _dt
-import functools
 import hashlib
 import json
 import uuid
@@ -60,7 +59,7 @@ class RunStore:
         return f"{self.root}/runs/{run}/_done/{name}"
 
     def table_path(self, run: str, name: str) -> str | None:
-        """Folder of the finished write of ``name`` in ``run``, or None."""
+        """Folder of the finished write of ``name`` in ``run``, or a pattern of its folders, or None."""
         folder = read_text(self.spark, self._marker(run, name))
         return folder.strip() if folder else None
 
@@ -84,6 +83,14 @@ class RunStore:
                     raise
         return self.read(run, name)
 
+    def adopt(self, run: str, name: str, folders: list[str]) -> DataFrame:
+        """Make ``name`` of the run the rows of finished sibling ``folders``, without copying them."""
+        if not self.done(run, name):
+            parent = folders[0].rsplit("/", 1)[0]
+            names = ",".join(folder.rsplit("/", 1)[-1] for folder in folders)
+            write_text(self.spark, self._marker(run, name), f"{parent}/{{{names}}}" if len(folders) > 1 else folders[0])
+        return self.read(run, name)
+
     def read(self, run: str, name: str) -> DataFrame:
         path = self.table_path(run, name)
         if path is None:
@@ -198,6 +205,11 @@ def build_all(store: RunStore, run: str, raw_sends: DataFrame, raw_leads: DataFr
     sends = store.write(run, "sends_clean", clean_sends(raw_sends))
     leads = store.write(run, "leads_clean", clean_leads(raw_leads))
     invoices = store.write(run, "invoices_clean", clean_invoices(raw_invoices))
+    build_reports(store, run, sends, leads, invoices, as_of)
+
+
+def build_reports(store: RunStore, run: str, sends: DataFrame, leads: DataFrame, invoices: DataFrame, as_of) -> None:
+    """Write the mapping and the eleven reports into ``run`` from its cleaned tables."""
     run_concurrently([
         lambda: store.write(run, "invoice_campaign_mapping", C.invoice_campaign_mapping(invoices, sends)),
         *_campaign_tasks(store, run, sends, leads, invoices),
@@ -245,27 +257,47 @@ def monthly_reports_refresh(spark: SparkSession, sends: DataFrame, leads: DataFr
 
 
 class FileLedger:
-    """Which feed files are loaded: one marker per load, written after its cleaned rows."""
+    """Which feed files are loaded: one entry per load, written after its cleaned rows."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @staticmethod
-    def file_id(path: str, size: int) -> str:
-        """A file copied again to the same place is the same file, whatever its time."""
-        return hashlib.sha256(f"{path}|{size}".encode()).hexdigest()[:24]
+    def loads(self, feed: str) -> dict[str, dict[str, int]]:
+        """Folder of cleaned rows -> the files in it (path -> size), for every load that is still in use."""
+        entries = [json.loads(read_text(self.spark, path))
+                   for path in list_files_all(self.spark, f"{self.root}/ledger/{feed}")]
+        replaced = {folder for entry in entries for folder in entry["replaces"]}
+        return {e["folder"]: e["files"] for e in entries if e["folder"] not in replaced}
 
-    def loaded(self, feed: str) -> dict[str, str]:
-        """file id -> folder of the cleaned rows of its load."""
-        out = {}
-        for marker in list_files_all(self.spark, f"{self.root}/ledger/{feed}"):
-            folder, *ids = read_text(self.spark, marker).split()
-            out |= dict.fromkeys(ids, folder)
-        return out
+    def record(self, feed: str, folder: str, files: dict[str, int], replaces: list[str]) -> None:
+        write_text(self.spark, f"{self.root}/ledger/{feed}/{folder.rsplit('/', 1)[-1]}",
+                   json.dumps({"folder": folder, "files": files, "replaces": replaces}))
 
-    def record(self, feed: str, ids: list[str], folder: str) -> None:
-        write_text(self.spark, f"{self.root}/ledger/{feed}/{folder.rsplit('/', 1)[-1]}", "\n".join([folder, *ids]))
+
+def load_new_files(spark: SparkSession, ledger: FileLedger, feed: str, folder: str, reader, cleaner) -> list[str]:
+    """Clean the feed files not loaded yet in one job; returns the folders holding all cleaned rows of the feed.
+
+    A file is known by its path. One whose size has changed was written anew:
+    the load that holds its old rows is replaced by loading that load's files
+    again, which fails if one of them is gone, since its rows would be lost.
+    """
+    present = {path: size for path, size, _ in list_files(spark, folder)}
+    loads = ledger.loads(feed)
+    outdated = [name for name, files in loads.items()
+                if any(present.get(path, size) != size for path, size in files.items())]
+    gone = sorted({path for name in outdated for path in loads[name]} - set(present))
+    if gone:
+        raise FileNotFoundError(f"{feed}: files to load again are missing: {gone}")
+    current = {name: files for name, files in loads.items() if name not in outdated}
+    loaded = {path for files in current.values() for path in files}
+    new = {path: size for path, size in present.items() if path not in loaded}
+    if new:
+        target = f"{ledger.root}/clean/{feed}/load-{uuid.uuid4().hex}"
+        cleaner(reader(spark, sorted(new))).write.parquet(target)
+        ledger.record(feed, target, new, outdated)
+        current[target] = new
+    return sorted(current)
 
 
 def incremental_refresh(spark: SparkSession, sends_dir: str, leads_dir: str, invoices_dir: str,
@@ -274,41 +306,20 @@ def incremental_refresh(spark: SparkSession, sends_dir: str, leads_dir: str, inv
 
     The new files of a feed, in partition folders too, are cleaned in one job
     into a folder of their own and then recorded in the ledger together, so a
-    stop loses nothing and loads nothing twice. When any file is new, the reports are
-    rebuilt from all cleaned files loaded so far and published as a run; the
-    result equals a full rebuild over all files. With no new files the
-    published tables stay as they are.
+    stop loses nothing and loads nothing twice. When any file is new, the
+    reports are rebuilt and published as a run whose cleaned tables are the
+    folders of all loads so far, in place; the result equals a full rebuild
+    over all files. With no new files the published tables stay as they are.
     """
     as_of = as_of or _dt.date.today().isoformat()
-    ledger = FileLedger(spark, root)
+    ledger, store = FileLedger(spark, root), RunStore(spark, root)
     feeds = {SENDS: (sends_dir, read_sends, clean_sends), LEADS: (leads_dir, read_leads, clean_leads),
              INVOICES: (invoices_dir, read_invoices, clean_invoices)}
-    folders: dict[str, list[str]] = {}
-    for feed, (folder, reader, cleaner) in feeds.items():
-        done = ledger.loaded(feed)
-        files = {FileLedger.file_id(path, size): path for path, size, _ in list_files(spark, folder)}
-        new = {fid: path for fid, path in files.items() if fid not in done}
-        if new:
-            target = f"{root}/clean/{feed}/load-{uuid.uuid4().hex}"
-            rows = functools.reduce(DataFrame.unionByName, [reader(spark, path) for path in new.values()])
-            cleaner(rows).write.parquet(target)
-            ledger.record(feed, sorted(new), target)
-            done |= dict.fromkeys(new, target)
-        folders[feed] = sorted(set(done.values()))
+    folders = {feed: load_new_files(spark, ledger, feed, *source) for feed, source in feeds.items()}
     run = "inc-" + hashlib.sha256(json.dumps([folders, str(as_of)]).encode()).hexdigest()[:24]
-    store = RunStore(spark, root)
     if store.current() != run:
-        def cleaned(feed: str) -> DataFrame:
-            return spark.read.parquet(*folders[feed])
-
-        sends = store.write(run, "sends_clean", cleaned(SENDS))
-        leads = store.write(run, "leads_clean", cleaned(LEADS))
-        invoices = store.write(run, "invoices_clean", cleaned(INVOICES))
-        run_concurrently([
-            lambda: store.write(run, "invoice_campaign_mapping", C.invoice_campaign_mapping(invoices, sends)),
-            *_campaign_tasks(store, run, sends, leads, invoices),
-            *_monthly_tasks(store, run, sends, leads, invoices, as_of),
-        ])
+        build_reports(store, run, *[store.adopt(run, table, folders[feed])
+                                    for table, feed in zip(CLEANED_TABLES, feeds)], as_of)
         store.publish(run)
     define_views(spark, store, run, ALL_TABLES)
     return store.counts(run, ALL_TABLES)

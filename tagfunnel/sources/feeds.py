@@ -3,7 +3,8 @@
 Sheet exports carry inferred types and are limited to a column range; the
 invoice export is bound by position to a declared all-text schema, whatever
 its header says. Parquet and CSV exports are both accepted; the format follows
-the file extension unless given.
+the file extension unless given. Every reader takes one path or a list of files
+of one format.
 """
 
 from __future__ import annotations
@@ -49,10 +50,11 @@ INVOICES = "invoice_lines"
 MESSAGES = "message_log"
 
 
-def _format_of(path: str, fmt: str | None) -> str:
+def _format_of(path: str | list[str], fmt: str | None) -> str:
     if fmt:
         return fmt
-    return "csv" if path.rstrip("/").lower().endswith(".csv") else "parquet"
+    first = path if isinstance(path, str) else path[0]
+    return "csv" if first.rstrip("/").lower().endswith(".csv") else "parquet"
 
 
 def feed_path(data_dir: str, table: str) -> str:
@@ -60,7 +62,7 @@ def feed_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_inferred_feed(spark: SparkSession, path: str, columns: int | None = None,
+def read_inferred_feed(spark: SparkSession, path: str | list[str], columns: int | None = None,
                        fmt: str | None = None) -> DataFrame:
     """Read a sheet export with inferred types, keeping its first ``columns`` columns."""
     kind = _format_of(path, fmt)
@@ -71,7 +73,7 @@ def read_inferred_feed(spark: SparkSession, path: str, columns: int | None = Non
     return df.select(df.columns[:columns]) if columns else df
 
 
-def read_declared_feed(spark: SparkSession, path: str, schema: T.StructType,
+def read_declared_feed(spark: SparkSession, path: str | list[str], schema: T.StructType,
                        fmt: str | None = None) -> DataFrame:
     """Bind an export's columns by position to a declared schema; the header text is ignored.
 
@@ -90,22 +92,22 @@ def read_declared_feed(spark: SparkSession, path: str, schema: T.StructType,
     ])
 
 
-def read_sends(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_sends(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> DataFrame:
     """Raw send sheet: its first 16 columns."""
     return read_inferred_feed(spark, path, SEND_COLUMNS, fmt)
 
 
-def read_leads(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_leads(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> DataFrame:
     """Raw CRM lead export: its first 21 columns."""
     return read_inferred_feed(spark, path, LEAD_COLUMNS, fmt)
 
 
-def read_invoices(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_invoices(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> DataFrame:
     """Raw invoice export bound by position to its 28 declared text columns."""
     return read_declared_feed(spark, path, INVOICE_SCHEMA, fmt)
 
 
-def read_messages(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_messages(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> DataFrame:
     """Message log with its declared schema; rows are kept as logged."""
     return read_declared_feed(spark, path, MESSAGE_SCHEMA, fmt)
 

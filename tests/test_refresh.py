@@ -114,4 +114,27 @@ def test_incremental_equals_full_rebuild(spark, data_root, scratch_dir):
         assert differing(*pair) == ([], []), name
     assert grown["leads_clean"] == 2 * first["leads_clean"]
     ledger = R.FileLedger(spark, root)
-    assert all(len(ledger.loaded(t)) == 2 for t in landing)
+    assert all(len(ledger.loads(t)) == 2 for t in landing)
+    assert not os.path.exists(f"{root}/runs/{grown_run.current()}/leads_clean")
+
+
+def test_changed_file_replaces_its_rows(spark, data_root, scratch_dir):
+    base = f"{scratch_dir}/changed-{uuid.uuid4().hex[:8]}"
+    feeds = _copy_feeds(f"{data_root}/sf0.001", f"{base}/feeds")
+    root = f"{base}/state"
+    shutil.copy(f"{feeds[1]}/part-0.parquet", f"{feeds[1]}/part-1.parquet")
+    first = dict(R.incremental_refresh(spark, *feeds, root, "2024-07-15").collect())
+    os.utime(f"{feeds[1]}/part-1.parquet", (1, 1))
+    assert dict(R.incremental_refresh(spark, *feeds, root, "2024-07-15").collect()) == first
+
+    spark.read.parquet(f"{feeds[1]}/part-0.parquet").limit(10).coalesce(1).write.parquet(f"{base}/shorter")
+    part = next(p for p in os.listdir(f"{base}/shorter") if p.startswith("part-"))
+    shutil.copy(f"{base}/shorter/{part}", f"{feeds[1]}/part-1.parquet")
+    changed = dict(R.incremental_refresh(spark, *feeds, root, "2024-07-15").collect())
+    assert changed["leads_clean"] == first["leads_clean"] // 2 + 10
+    assert changed == dict(R.refresh_all_reports(spark, *feeds, f"{base}/full", "2024-07-15").collect())
+
+    os.remove(f"{feeds[1]}/part-0.parquet")
+    shutil.copy(f"{data_root}/sf0.001/{LEADS}.parquet", f"{feeds[1]}/part-1.parquet")
+    with pytest.raises(FileNotFoundError):
+        R.incremental_refresh(spark, *feeds, root, "2024-07-15")
