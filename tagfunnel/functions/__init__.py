@@ -13,7 +13,6 @@ from tagfunnel.functions.rules import (
     campaign_aging_bucket,
     conversion_period,
     crm_channel,
-    day_name,
     day_part,
     hour_label,
     month_label,
@@ -33,7 +32,7 @@ from tagfunnel.functions.text import (
 )
 
 __all__ = [
-    "aging_bucket", "calendar_month", "bare_sale_key", "brand_key", "campaign_aging_bucket", "conversion_period", "crm_channel", "day_name",
+    "aging_bucket", "calendar_month", "bare_sale_key", "brand_key", "campaign_aging_bucket", "conversion_period", "crm_channel",
     "day_part", "hour_label", "is_iso_day", "money_sum", "month_label", "month_start",
     "monthly_aging_bucket", "months_from", "normalize_brand", "normalize_key", "nz",
     "parse_mixed_date", "parse_plain_number", "parse_strict_day", "percent_half_up",

@@ -174,11 +174,6 @@ def months_from(as_of: Column, n: int = 3) -> Column:
     return F.trunc(F.add_months(as_of, -n), "MM")
 
 
-def day_name(ts: Column) -> Column:
-    """English weekday name of a timestamp, as stored (no zone shift)."""
-    return F.date_format(ts, "EEEE")
-
-
 def hour_label(hour: Column) -> Column:
     """Twelve-hour label: ``12 AM``, ``1 AM`` ... ``11 AM``, ``12 PM``, ``1 PM`` ... ``11 PM``."""
     twelve = F.when((hour % 12) == 0, F.lit(12)).otherwise(hour % 12).cast("string")

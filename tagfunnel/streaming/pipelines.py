@@ -188,6 +188,10 @@ def stream_message_log(spark: SparkSession, landing: str, root: str) -> DataFram
     return spark.read.schema(MESSAGE_SCHEMA).parquet(*batches)
 
 
+def _batch_id(path: str) -> int:
+    return int(path.rsplit("/", 1)[-1].split("-")[1])
+
+
 def _committed_batches(store: TableStore, name: str, before: int | None) -> list[str]:
     """Finished batch folders of an append-only table, optionally only those before a batch id."""
     fs, folder = _jvm_path(store.spark, f"{store.root}/{name}")
@@ -195,36 +199,42 @@ def _committed_batches(store: TableStore, name: str, before: int | None) -> list
         return []
     best: dict[int, str] = {}
     for st in fs.listStatus(folder):
-        base = st.getPath().getName()
-        if not base.startswith("batch-"):
-            continue
-        bid = int(base.split("-")[1])
         path = st.getPath().toString()
+        if not st.getPath().getName().startswith("batch-"):
+            continue
+        bid = _batch_id(path)
         if (before is None or bid < before) and fs.exists(st.getPath().suffix("/_SUCCESS")):
             best.setdefault(bid, path)
     return [best[k] for k in sorted(best)]
 
 
 def streaming_lead_state(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    """Latest state per lead, upserted batch by batch into the stored table.
+    """Latest state per lead, merged from the arriving exports into the stored table.
 
     A stored row is replaced only by an export with a later ``Updated_At``,
     so batches may replay or arrive out of order without changing the result.
+    Each micro-batch appends its own latest rows; once all waiting files are
+    through, these are merged into the stored table together, so a backlog of
+    many batches rewrites the table once. Its version names the last batch
+    merged, from which the next run goes on after a stop.
     """
     store = TableStore(spark, root)
-    name = "lead_state"
+    name, changes = "lead_state", "lead_state_changes"
     schema = landing_schema(spark, landing)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = f"batch-{batch_id:012d}"
-        if not store.version_done(name, version):
-            stored = store.read(name) if store.exists(name) else None
-            merged = merge_lead_state(stored, batch.select(*LEAD_COLUMNS))
-            version = store.write_version(name, merged, _free_version(store, name, version))
-        store.publish(name, version)
-
-    stream = read_landing(spark, landing, schema)
-    _run(_start(stream, "append", write, f"{root}/checkpoints/lead_state"))
+        if not store.version_done(changes, version):
+            store.write_version(changes, merge_lead_state(None, batch), _free_version(store, changes, version))
+
+    _run(_start(read_landing(spark, landing, schema), "append", write, f"{root}/checkpoints/lead_state"))
+    stored = store.current_path(name)
+    merged = int(stored.rsplit("/", 1)[-1].split("-")[1]) if stored else -1
+    batches = {_batch_id(path): path for path in _committed_batches(store, changes, None)}
+    waiting = [path for batch_id, path in batches.items() if batch_id > merged]
+    if waiting:
+        table = merge_lead_state(store.read(name) if stored else None, spark.read.parquet(*waiting))
+        store.publish(name, store.write_version(name, table, f"upto-{max(batches):012d}-{uuid.uuid4().hex[:8]}"))
     return store.read(name)
 
 
