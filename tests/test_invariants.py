@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -43,7 +44,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     a = C.campaign_aging(clean_sends(f.sends), clean_leads(f.leads), clean_invoices(f.invoices))
     b = C.campaign_aging(clean_sends(f.sends.repartition(7)), clean_leads(f.leads.repartition(3)),
                          clean_invoices(f.invoices.repartition(11)))
-    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+    # Sums of doubles may differ in their last digits with the order of the rows; all else is equal.
+    left, right = (sorted(map(tuple, df.collect()), key=lambda r: repr([v for v in r if not isinstance(v, float)]))
+                   for df in (a, b))
+    assert len(left) == len(right)
+    for x, y in zip(left, right):
+        assert all(math.isclose(v, w, rel_tol=1e-9) if isinstance(v, float) and isinstance(w, float) else v == w
+                   for v, w in zip(x, y)), (x, y)
 
 
 def test_control_totals_of_empty_aging_is_one_null_row(spark):
