@@ -13,6 +13,7 @@ import functools
 import heapq
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,9 +32,39 @@ _SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", p
                      ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
+# A run of white space (as the encoder's own patterns see it) long enough to be encoded by itself.
+_LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{10000,}")
+
+
+class ByteBPE:
+    """The byte-level BPE of a tokenizers file: the same ids, several times faster."""
+
+    def __init__(self, name: str, ranks: dict[bytes, int], special: dict[str, int]):
+        self.words = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.blanks = tiktoken.Encoding(name, pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self.special = tuple(special)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text; marks such as ``<|endoftext|>`` become their own ids."""
+        try:
+            return self.words.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # the pattern's look-ahead gives up on about a million blanks in a row
+            return np.concatenate(list(self._around_blanks(text)))
+
+    def _around_blanks(self, text: str) -> Iterator[np.ndarray]:
+        """Encode long runs of white space by themselves; their last character belongs to a word that follows."""
+        at = 0
+        for run in _LONG_BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text) and not text.startswith(self.special, run.end()))
+            yield self.words.encode_to_numpy(text[at:run.start()], allowed_special="all")
+            yield self.blanks.encode_to_numpy(text[run.start():end])
+            at = end
+        yield self.words.encode_to_numpy(text[at:], allowed_special="all")
+
+
 @functools.cache
-def byte_bpe(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a tokenizers file, as an encoder with the same ids that runs several times faster."""
+def byte_bpe(path: str) -> ByteBPE:
+    """The encoder of a tokenizers file, built once in each process."""
     with open(path, encoding="utf-8") as file:
         described = json.load(file)
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -42,7 +73,7 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
     special = {t["content"]: t["id"] for t in described["added_tokens"]}
     ranks = {bytes(shown[c] for c in piece): i for piece, i in described["model"]["vocab"].items()
              if piece not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return ByteBPE(os.path.basename(path), ranks, special)
 
 
 def piece_cost(tokens: int, context: int = 1024) -> float:
@@ -97,7 +128,7 @@ def _packer(size: int, pool: int, tokenizer: str | None, end_id: int) -> Callabl
 
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = encoding.encode(text.as_py() or "")
                 ids = np.append(ids, end_id).astype("<u4")
                 whole = len(ids) // size * size
                 for start in range(0, whole, size):

@@ -3,13 +3,16 @@
 A small lexer reads every line that assigns something and yields pairs of a
 target name and the literals given to it: ``name = "literal"``, ``name:
 literal``, ``"name" => 'literal'``, joined strings, and constants that were
-given a literal elsewhere in the text. Each pair is scored by how sensitive the
-name sounds and how much the literal looks like a credential. Fixed formats
-(credential assignments, access key ids, long hex strings) are found as well.
+given a literal elsewhere in the text, also by way of other names. Each pair is
+scored by how sensitive the name sounds and how much the literal looks like a
+credential. Fixed formats (credential assignments, access key ids, long hex
+strings) are found as well.
 """
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 import re
 from collections import Counter
@@ -38,9 +41,10 @@ PLACEHOLDER = re.compile(r"(?i)x+|\*+|\.+|true|false|null|none|nil|undefined|cha
                          r"example.*|your.*|test|todo|<.*|\$.*|%.*|\{.*")
 THRESHOLD = 0.6
 
-_LEXEMES = re.compile(r"""(?P<string>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|`[^`\n]*`)"""
+# Escapes are read alike in and outside strings, so an unclosed quote is tried once and not at every escaped one after it.
+_LEXEMES = re.compile(r"""(?P<string>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|`(?:[^`\\\n]|\\.)*`)"""
                       r"""|(?P<compare>[=!<>]=+)|(?P<assign>:=|=>|=|:)|(?P<join>\+)"""
-                      r"""|(?P<word>[^\s"'`=:+,;(){}\[\]<>]+)|(?P<end>[,;(){}\[\]<>"'`])""")
+                      r"""|(?P<word>(?:[^\s"'`=:+,;(){}\[\]<>\\]|\\.)+)|(?P<end>[,;(){}\[\]<>"'`])""")
 _LINE = re.compile(r"[^\n]+")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -114,6 +118,9 @@ def find_secrets(text: str | None) -> list[Secret]:
     found += [Secret("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
     pairs = assignments(text)
     constants = {name: values for name, values in pairs if all(v.quoted for v in values)}
+    for name, values in pairs:
+        if len(values) == 1 and not values[0].quoted and values[0].text in constants:
+            constants.setdefault(name, constants[values[0].text])
     literals = set()
     for name, values in pairs:
         if not (weight := name_score(name)):
@@ -121,8 +128,10 @@ def find_secrets(text: str | None) -> list[Secret]:
         for value in values:
             given = constants.get(value.text, []) if not value.quoted else []
             literals |= {v for v in given or [value] if weight * literal_score(v) >= THRESHOLD}
+    starts = sorted((s.start, s.end) for s in found)
+    reach = list(itertools.accumulate((end for _, end in starts), max, initial=-1))
     found += [Secret("literal", v.start, v.end, v.start) for v in literals
-              if not any(s.start <= v.start and v.end <= s.end for s in found)]
+              if reach[bisect.bisect(starts, (v.start, math.inf))] < v.end]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
@@ -154,7 +163,10 @@ def _redacted(texts: pd.Series) -> pd.Series:
 
 
 def with_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``secrets``: an array of (kind, start, end, value), empty where none is found."""
+    """``docs`` with a column ``secrets``: an array of (kind, start, end, value), empty where none is found.
+
+    A column ``secrets`` that is already there is replaced.
+    """
     return docs.withColumn("secrets", _secrets(F.col("text")))
 
 
