@@ -85,22 +85,25 @@ class LineRuns:
 
         A line that at least ``min_docs`` documents hold stays only in the
         document with the largest ``doc_id``. A null or empty text is one empty
-        line and comes back as an empty text.
+        line and comes back as an empty text. A row without ``doc_id`` loses
+        nothing. Columns that already have the names of the counts are replaced.
         """
         shared = self.tallies().where(F.col("docs") >= self.min_docs).select(*HASH, "keeper")
         shared = stored(shared, "shared-lines")
         repeats = long_lines(docs, self.min_chars).join(shared, list(HASH)).where("doc_id < keeper") \
-            .groupBy("doc_id").agg(F.collect_set("position").alias("__dropped"))
-        lines = docs.withColumn("__lines", _lines(F.col("text"))).drop("text")
-        joined = lines.join(repeats, "doc_id", "left")
-        stays = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1),
-                               F.coalesce("__dropped", F.array().cast("array<int>")))
-        text = F.when(F.col("__dropped").isNull(), F.array_join("__lines", "\n")) \
-            .otherwise(F.array_join(F.transform(stays, lambda i: F.get("__lines", i)), "\n"))
+            .groupBy("doc_id").agg(F.collect_set("position").alias("dropped"))
+        counts = ("n_lines", "n_dropped")
+        others = F.struct(*[c for c in docs.columns if c not in ("text", *counts)])
+        joined = docs.select(others.alias("others"), _lines(F.col("text")).alias("lines")) \
+            .join(repeats, F.col("others.doc_id") == F.col("doc_id"), "left")
+        stays = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1),
+                               F.coalesce("dropped", F.array().cast("array<int>")))
+        text = F.when(F.col("dropped").isNull(), F.array_join("lines", "\n")) \
+            .otherwise(F.array_join(F.transform(stays, lambda i: F.get("lines", i)), "\n"))
         return joined.select(
-            *[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-            F.size("__lines").cast("long").alias("n_lines"),
-            F.coalesce(F.size("__dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+            *[(text if c == "text" else F.col("others")[c]).alias(c) for c in docs.columns if c not in counts],
+            F.size("lines").cast("long").alias("n_lines"),
+            F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, batches: int = 4) -> DataFrame:

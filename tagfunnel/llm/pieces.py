@@ -187,7 +187,8 @@ def with_pieces(docs: DataFrame, model: str | None = None, threads: int = 2, che
     ``model`` is the path of a SentencePiece model, by default
     ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names. Every
     ``check_every``-th text of a batch is encoded by the SentencePiece library as
-    well; ``same_ids`` says whether the ids agree and is null for the others.
+    well; ``same_ids`` says whether the ids agree and is null for the others. A
+    column ``pieces`` that is already there is replaced.
     """
     coded = F.arrow_udf(_coded(model, threads, check_every), "ids array<int>, decoded string, same_ids boolean")
     return docs.withColumn("pieces", coded(F.col("text")))

@@ -170,18 +170,23 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, per_
     return ByteConvNet.fit(chunks, owner, rows["quality"].to_numpy())
 
 
-def with_quality(docs: DataFrame, net: ByteConvNet | None) -> DataFrame:
-    """``docs`` with a column ``score``: the probability that the text is good.
+def text_quality(text: Column, net: ByteConvNet | None) -> Column:
+    """The probability that a text is good.
 
     A null text scores as an empty one. Without a network every score is 0.5.
     """
     if net is None:
-        return docs.withColumn("score", F.lit(0.5))
+        return F.lit(0.5)
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(net.scores([t.as_py() or b"" for t in texts.cast(pa.binary())]), pa.float64())
 
-    return docs.withColumn("score", F.arrow_udf(score, "double")(F.col("text")))
+    return F.arrow_udf(score, "double")(text)
+
+
+def with_quality(docs: DataFrame, net: ByteConvNet | None) -> DataFrame:
+    """``docs`` with the quality of each text as column ``score``, in place of one that is already there."""
+    return docs.withColumn("score", text_quality(F.col("text"), net))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

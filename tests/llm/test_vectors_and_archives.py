@@ -105,3 +105,21 @@ def test_pipeline_keeps_one_clean_copy(spark, scratch_dir):
     left = {r.doc_id: r.text for r in docs.collect()}
     assert sorted(left) == list(range(120)) and left[1] == good[1]
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).select("doc_id").collect()} == set(left)
+
+
+@pytest.mark.parametrize("rows", ["all", "none"])
+def test_stages_leave_other_columns_alone(spark, scratch_dir, rows):
+    """Columns named like those that the operators add or use inside keep their values, also with odd or no rows."""
+    names = ["score", "n_lines", "n_dropped", "lines", "others", "dropped", "secrets", "kept", "component_id", "key", "id"]
+    shared = "A line that three documents share"
+    texts = [None, "", "\n", f"a\n{shared}", f"b\n{shared}", f"c\n{shared}"]
+    docs = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts)], "doc_id long, text string") \
+        .select(*[F.lit(f"own {name}").alias(name) for name in names], "text", "doc_id")
+    docs = docs if rows == "all" else docs.where("false")
+    folder = f"{scratch_dir}/corpus-{uuid.uuid4().hex}"
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, folder)
+        assert out.columns == docs.columns
+        assert all(r[name] == f"own {name}" for r in out.collect() for name in names)
+    assert corpus_pipeline.pack_sequences(spark, docs, folder).count() == docs.count()
