@@ -181,21 +181,26 @@ def _coded(path: str | None, threads: int, check_every: int) -> Callable:
     return code
 
 
-def with_pieces(docs: DataFrame, model: str | None = None, threads: int = 2, check_every: int = 50) -> DataFrame:
+def with_pieces(docs: DataFrame, model: str | None = None, threads: int = 2, check_every: int = 1) -> DataFrame:
     """``docs`` with a column ``pieces`` of (ids, decoded, same_ids) for each text; a null text counts as empty.
 
     ``model`` is the path of a SentencePiece model, by default
-    ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names. Every
-    ``check_every``-th text of a batch is encoded by the SentencePiece library as
-    well; ``same_ids`` says whether the ids agree and is null for the others. A
-    column ``pieces`` that is already there is replaced.
+    ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names. Every text is
+    encoded by the SentencePiece library as well, and ``same_ids`` says whether the
+    ids agree. With a ``check_every`` above 1, only every such text of a batch is
+    compared and ``same_ids`` is null for the others. A column ``pieces`` that is
+    already there is replaced.
     """
     coded = F.arrow_udf(_coded(model, threads, check_every), "ids array<int>, decoded string, same_ids boolean")
     return docs.withColumn("pieces", coded(F.col("text")))
 
 
 def piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode and decode every row of ``documents``: number and digest of its ids, and whether the text came back."""
+    """Encode and decode every row of ``documents``.
+
+    Gives the number and digest of its ids, whether the text came back, and
+    whether the SentencePiece library gives the same ids.
+    """
     docs = with_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     ids = F.col("pieces.ids")
     return docs.select("doc_id", F.size(ids).cast("long").alias("n_ids"), F.xxhash64(ids).alias("ids_hash"),
