@@ -15,7 +15,7 @@ import bisect
 import itertools
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 import pandas as pd
@@ -105,6 +105,41 @@ def literal_score(literal: Literal) -> float:
     return min(1.0, bits / 24) * (1.0 if mixed else 0.8 if literal.quoted else 0.3)
 
 
+def _given_anywhere(pairs: list[tuple[str, list[Literal]]]) -> dict[str, list[Literal]]:
+    """The first constant that each name is given anywhere, directly or by way of other names."""
+    given, followers = {}, defaultdict(list)
+    for name, values in pairs:
+        if all(v.quoted for v in values):
+            given.setdefault(name, values)
+        elif len(values) == 1:
+            followers[values[0].text].append(name)
+    reached = list(given)
+    for source in reached:
+        for name in followers[source]:
+            if name not in given:
+                given[name] = given[source]
+                reached.append(name)
+    return given
+
+
+def _resolved(pairs: list[tuple[str, list[Literal]]]) -> list[tuple[str, list[list[Literal]]]]:
+    """The pairs with the literals that each value stands for: a name stands for the constant it holds at that point.
+
+    A name that was given nothing before stands for what it is given first later on.
+    """
+    later = _given_anywhere(pairs)
+    for _ in range(2):  # The second pass knows what each first definition holds where it stands.
+        held, first, resolved = {}, {}, []
+        for name, values in pairs:
+            constants = [None if v.quoted else held.get(v.text) or later.get(v.text) for v in values]
+            resolved.append((name, [known or [v] for v, known in zip(values, constants)]))
+            if given := values if all(v.quoted for v in values) else constants[0] if len(values) == 1 else None:
+                held[name] = given
+                first.setdefault(name, given)
+        later = first
+    return resolved
+
+
 def find_secrets(text: str | None) -> list[Secret]:
     """All secrets of a text by start, then by kind; none in a null or empty text.
 
@@ -116,18 +151,10 @@ def find_secrets(text: str | None) -> list[Secret]:
     found = [Secret("assign", *m.span(), m.start(2)) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
     found += [Secret("access", *m.span(), m.start()) for m in ACCESS_KEY.finditer(text)]
     found += [Secret("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
-    pairs = assignments(text)
-    constants = {name: values for name, values in pairs if all(v.quoted for v in values)}
-    for name, values in pairs:
-        if len(values) == 1 and not values[0].quoted and values[0].text in constants:
-            constants.setdefault(name, constants[values[0].text])
     literals = set()
-    for name, values in pairs:
-        if not (weight := name_score(name)):
-            continue
-        for value in values:
-            given = constants.get(value.text, []) if not value.quoted else []
-            literals |= {v for v in given or [value] if weight * literal_score(v) >= THRESHOLD}
+    for name, values in _resolved(assignments(text)):
+        if weight := name_score(name):
+            literals |= {v for v in itertools.chain(*values) if weight * literal_score(v) >= THRESHOLD}
     starts = sorted((s.start, s.end) for s in found)
     reach = list(itertools.accumulate((end for _, end in starts), max, initial=-1))
     found += [Secret("literal", v.start, v.end, v.start) for v in literals
