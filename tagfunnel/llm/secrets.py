@@ -37,8 +37,14 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "pas
              "token": 0.9, "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "bearer": 0.9, "auth": 0.7,
              "authorization": 0.9, "privatekey": 1.0, "accesskey": 1.0, "secretkey": 1.0, "encryptionkey": 1.0,
              "signingkey": 1.0, "connectionstring": 0.8, "webhook": 0.6}
-PLACEHOLDER = re.compile(r"(?i)x+|\*+|\.+|true|false|null|none|nil|undefined|changeme|password|secret|token|string|"
-                         r"example.*|your.*|test|todo|<.*|\$.*|%.*|\{.*")
+# Whole values that stand for a secret given elsewhere: $NAME, ${...}, $(...), %NAME%, %(name)s, <...>, {{...}}, "your key".
+PLACEHOLDER = re.compile(
+    r"(?i)x+|\*+|\.+|true|false|null|none|nil|undefined|changeme|password|secret|token|string|test|todo|"
+    r"(?:your|example)(?:[-_. ]?(?:api|access|auth|client|private|secret|key|token|password|passwd|passphrase|user|name|"
+    r"value|string|id|here|com|org))*|"
+    r"\$(?-i:[A-Z_][A-Z0-9_]*|[a-z_][A-Za-z_]*[0-9]*)(?:(?:[.:]|->)[a-z_]\w*)*|%\w+%|%\(\w+\)[a-z]|<[^<>]*>|\$\([^()]*\)|"
+    r"(?:\$?(?:\{\{[^{}]*\}\}|\{[^{}]*\})[-_.:/@ ]*)+")
+STRONG = 0.9
 THRESHOLD = 0.6
 
 # Escapes are read alike in and outside strings, so an unclosed quote is tried once and not at every escaped one after it.
@@ -94,10 +100,14 @@ def name_score(name: str) -> float:
     return max((SENSITIVE.get(p, 0.0) for p in parts + [a + b for a, b in zip(parts, parts[1:])]), default=0.0)
 
 
-def literal_score(literal: Literal) -> float:
-    """How much a literal looks like a credential, from 0 to 1: long, mixed and no placeholder."""
+def literal_score(literal: Literal, blanks: bool = False) -> float:
+    """How much a literal looks like a credential, from 0 to 1: long, mixed and no placeholder.
+
+    With ``blanks``, a quoted literal may be a phrase of several words.
+    """
     text = literal.text
-    if len(text) < 6 or PLACEHOLDER.fullmatch(text) or any(c.isspace() for c in text):
+    if len(text) < 6 or PLACEHOLDER.fullmatch(text) \
+            or not (blanks and literal.quoted) and any(c.isspace() for c in text):
         return 0.0
     counts = Counter(text)
     bits = -sum(n * math.log2(n / len(text)) for n in counts.values())
@@ -154,7 +164,7 @@ def find_secrets(text: str | None) -> list[Secret]:
     literals = set()
     for name, values in _resolved(assignments(text)):
         if weight := name_score(name):
-            literals |= {v for v in itertools.chain(*values) if weight * literal_score(v) >= THRESHOLD}
+            literals |= {v for v in itertools.chain(*values) if weight * literal_score(v, weight >= STRONG) >= THRESHOLD}
     starts = sorted((s.start, s.end) for s in found)
     reach = list(itertools.accumulate((end for _, end in starts), max, initial=-1))
     found += [Secret("literal", v.start, v.end, v.start) for v in literals
