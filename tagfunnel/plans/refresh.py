@@ -263,14 +263,17 @@ class FileLedger:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def loads(self, feed: str) -> dict[str, dict[str, int]]:
-        """Folder of cleaned rows -> the files in it (path -> size), for every load that is still in use."""
+    def loads(self, feed: str) -> dict[str, dict[str, list[int]]]:
+        """Folder of cleaned rows -> the files in it (path -> size and modification time), for every load still in use.
+
+        Entries of older ledgers hold the size alone; their files count as changed once and are loaded again.
+        """
         entries = [json.loads(read_text(self.spark, path))
                    for path in list_files_all(self.spark, f"{self.root}/ledger/{feed}")]
         replaced = {folder for entry in entries for folder in entry["replaces"]}
         return {e["folder"]: e["files"] for e in entries if e["folder"] not in replaced}
 
-    def record(self, feed: str, folder: str, files: dict[str, int], replaces: list[str]) -> None:
+    def record(self, feed: str, folder: str, files: dict[str, list[int]], replaces: list[str]) -> None:
         write_text(self.spark, f"{self.root}/ledger/{feed}/{folder.rsplit('/', 1)[-1]}",
                    json.dumps({"folder": folder, "files": files, "replaces": replaces}))
 
@@ -278,20 +281,20 @@ class FileLedger:
 def load_new_files(spark: SparkSession, ledger: FileLedger, feed: str, folder: str, reader, cleaner) -> list[str]:
     """Clean the feed files not loaded yet in one job; returns the folders holding all cleaned rows of the feed.
 
-    A file is known by its path. One whose size has changed was written anew:
+    A file is known by its path. One whose size or modification time has changed was written anew:
     the load that holds its old rows is replaced by loading that load's files
     again, which fails if one of them is gone, since its rows would be lost.
     """
-    present = {path: size for path, size, _ in list_files(spark, folder)}
+    present = {path: [size, time] for path, size, time in list_files(spark, folder)}
     loads = ledger.loads(feed)
     outdated = [name for name, files in loads.items()
-                if any(present.get(path, size) != size for path, size in files.items())]
+                if any(present.get(path, state) != state for path, state in files.items())]
     gone = sorted({path for name in outdated for path in loads[name]} - set(present))
     if gone:
         raise FileNotFoundError(f"{feed}: files to load again are missing: {gone}")
     current = {name: files for name, files in loads.items() if name not in outdated}
     loaded = {path for files in current.values() for path in files}
-    new = {path: size for path, size in present.items() if path not in loaded}
+    new = {path: state for path, state in present.items() if path not in loaded}
     if new:
         target = f"{ledger.root}/clean/{feed}/load-{uuid.uuid4().hex}"
         cleaner(reader(spark, sorted(new))).write.parquet(target)

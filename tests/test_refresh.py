@@ -138,3 +138,13 @@ def test_changed_file_replaces_its_rows(spark, data_root, scratch_dir):
     shutil.copy(f"{data_root}/sf0.001/{LEADS}.parquet", f"{feeds[1]}/part-1.parquet")
     with pytest.raises(FileNotFoundError):
         R.incremental_refresh(spark, *feeds, root, "2024-07-15")
+
+
+def test_file_corrected_at_the_same_size_is_loaded_again(spark, tmp_path):
+    feed, ledger = tmp_path / "feed", R.FileLedger(spark, str(tmp_path / "state"))
+    feed.mkdir()
+    for time, word in enumerate(["old", "new"], 1):
+        (feed / "a.txt").write_text(word)
+        os.utime(feed / "a.txt", (time, time))
+        folders = R.load_new_files(spark, ledger, "words", str(feed), lambda s, paths: s.read.text(paths), lambda df: df)
+        assert [r.value for r in spark.read.parquet(*folders).collect()] == [word]
