@@ -26,6 +26,7 @@ SLICE_WORDS = 1 << 20
 FILTER_BITS = 27
 HEAVY_SHARE = 1000
 PARTS = 1024
+RANK_PARTS = 256
 _CHAIN = np.uint64(0xD6E8FEB86659FD93)
 _STRIPES = "prefix long, part int, next array<long>, count array<long>"
 
@@ -225,9 +226,12 @@ def _strongest(known: DataFrame, totals: DataFrame, percent: int, top: int) -> D
     score = F.expr("CAST(1000 * CAST(a AS DECIMAL(19,0)) * n AS DECIMAL(38,0)) DIV (CAST(l AS DECIMAL(19,0)) * r)")
     weakest = cuts.withColumn("score", score).groupBy("lang", "phrase", "a", "n") \
         .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    ranked = weakest.withColumn("rank", F.expr(
-        "row_number() OVER (PARTITION BY lang ORDER BY cut.score DESC, a DESC, phrase)").cast("long"))
-    return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    ranked = weakest.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS)))
+    for group in ("lang, part", "lang"):  # the best of each part first, so that no task ranks a whole language
+        ranked = ranked.withColumn("rank", F.expr(
+            f"row_number() OVER (PARTITION BY {group} ORDER BY cut.score DESC, a DESC, phrase)").cast("long")) \
+            .where(F.col("rank") <= top)
+    return ranked.select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,38 +160,44 @@ def same_ids(path: str, texts: list[str], ids: list[list[int]]) -> list[bool]:
     return [a == b for a, b in zip(_library(path).encode(texts, num_threads=1), ids)]
 
 
-def _coded(path: str | None, threads: int, check_every: int) -> Callable:
+def _coded(path: str | None, threads: int, check_every: int, return_texts: bool) -> Callable:
     def code(texts: pa.Array) -> pa.Array:
         os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         model = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
         rows = [text or "" for text in texts.to_pylist()]
-        lists, decoded, same = [], [], [None] * len(rows)
+        lists, decoded, back, same = [], [], [], [None] * len(rows)
         for at in range(0, len(rows), 1000):
             ids = codec(model).encode(rows[at:at + 1000])
             lists += [np.asarray(i, np.int32) for i in ids]
-            decoded += codec(model).decode(ids)
+            texts_back = codec(model).decode(ids)
+            back += map(str.__eq__, texts_back, rows[at:at + 1000])
+            decoded += texts_back if return_texts else [None] * len(ids)
             checked = slice(at, at + 1000, check_every)
             same[checked] = same_ids(model, rows[checked], ids[::check_every])
         offsets = np.concatenate([[0], np.cumsum([len(i) for i in lists], dtype=np.int64)]).astype(np.int32)
         flat = np.concatenate([np.empty(0, np.int32), *lists])
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
-                                           pa.array(decoded, pa.string()), pa.array(same, pa.bool_())],
-                                          ["ids", "decoded", "same_ids"])
+                                           pa.array(decoded, pa.string()), pa.array(back, pa.bool_()),
+                                           pa.array(same, pa.bool_())],
+                                          ["ids", "decoded", "round_trip", "same_ids"])
     return code
 
 
-def with_pieces(docs: DataFrame, model: str | None = None, threads: int = 2, check_every: int = 1) -> DataFrame:
-    """``docs`` with a column ``pieces`` of (ids, decoded, same_ids) for each text; a null text counts as empty.
+def with_pieces(docs: DataFrame, model: str | None = None, threads: int = 2, check_every: int = 1,
+                return_texts: bool = True) -> DataFrame:
+    """``docs`` with a column ``pieces`` of (ids, decoded, round_trip, same_ids) for each text; a null text counts as empty.
 
     ``model`` is the path of a SentencePiece model, by default
     ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names. Every text is
     encoded by the SentencePiece library as well, and ``same_ids`` says whether the
     ids agree. With a ``check_every`` above 1, only every such text of a batch is
-    compared and ``same_ids`` is null for the others. A column ``pieces`` that is
+    compared and ``same_ids`` is null for the others. ``round_trip`` says whether
+    decoding gives the text again; without ``return_texts`` the ``decoded`` text itself is left out. A column ``pieces`` that is
     already there is replaced.
     """
-    coded = F.arrow_udf(_coded(model, threads, check_every), "ids array<int>, decoded string, same_ids boolean")
+    coded = F.arrow_udf(_coded(model, threads, check_every, return_texts),
+                        "ids array<int>, decoded string, round_trip boolean, same_ids boolean")
     return docs.withColumn("pieces", coded(F.col("text")))
 
 
@@ -201,8 +207,7 @@ def piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives the number and digest of its ids, whether the text came back, and
     whether the SentencePiece library gives the same ids.
     """
-    docs = with_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = with_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), return_texts=False)
     ids = F.col("pieces.ids")
     return docs.select("doc_id", F.size(ids).cast("long").alias("n_ids"), F.xxhash64(ids).alias("ids_hash"),
-                       (F.col("pieces.decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-                       F.col("pieces.same_ids").alias("same_ids"))
+                       F.col("pieces.round_trip").alias("round_trip"), F.col("pieces.same_ids").alias("same_ids"))
