@@ -252,8 +252,7 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_report_catalog(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Refresh all tables and name them and the funnel views in the catalog; (relation_name, row_count) for each."""
-    R.refresh_all_reports(spark, *_paths(data_dir), work_dir(spark, "refresh"), as_of)
-    return R.published_relations(spark, [*R.ALL_TABLES, "campaign_funnel", "monthly_funnel"])
+    return R.publish_report_catalog(spark, *_paths(data_dir), work_dir(spark, "catalog"), as_of)
 
 
 def refresh_all_reports(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:

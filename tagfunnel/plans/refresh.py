@@ -164,39 +164,80 @@ def _monthly_tasks(store: RunStore, run: str, sends: DataFrame, leads: DataFrame
     ]
 
 
-def define_views(spark: SparkSession, store: RunStore, run: str, tables) -> list[str]:
-    """Name the finished tables of a run, and the views over them, in the catalog; returns the names.
+def own_schema(root: str) -> str:
+    """The catalog schema for the views over the tables under ``root``, so that no two roots share names."""
+    return f"tagfunnel_{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
 
-    The names outlive the session and are replaced one by one once all tables
-    of the run are finished, so a failed run leaves the previous ones in place.
+
+def _one_of(spark: SparkSession, paths: dict[str, str], newest: str, choice: str) -> str:
+    """A query that returns the table of that slot of ``paths`` that ``choice`` names, in the newest table's columns."""
+    fields = spark.read.parquet(paths[newest]).schema.fields
+
+    def branch(slot: str) -> str:
+        present = set(spark.read.parquet(paths[slot]).columns)
+        columns = ", ".join(f"TRY_CAST({f'`{f.name}`' if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) "
+                            f"AS `{f.name}`" for f in fields)
+        return f"SELECT {columns} FROM parquet.`{paths[slot]}` WHERE '{slot}' = (SELECT slot FROM {choice})"
+
+    return " UNION ALL ".join(map(branch, sorted(paths)))
+
+
+def define_views(spark: SparkSession, store: RunStore, run: str, tables, schema: str) -> list[str]:
+    """Name the finished tables of a run, and the views over them, in a catalog schema; returns the names.
+
+    The names outlive the session. Each one can read two runs, and one view, ``published_run``, says which: the new
+    run takes the place of the run before the published one, and replacing that view switches all names at once.
+    Until then, also after a stop, every name gives the rows of the run published before.
     """
+    choice = f"{schema}.published_run"
+
     def define(name: str, query: str) -> str:
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")
         return name
 
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    if not spark.catalog.tableExists(choice):
+        define("published_run", "SELECT 'none' AS slot, '' AS root, '' AS run")
+    slot, root, published = spark.table(choice).first()
+    target, before = "even" if slot == "odd" else "odd", RunStore(spark, root)
+    names = []
+    for t in tables:
+        paths = {target: store.table_path(run, t)}
+        if published and (path := before.table_path(published, t)):
+            paths[slot] = path
+        names.append(define(t, _one_of(spark, paths, target, choice)))
+
     def funnel(keep, stages, source: str) -> str:
         rows = ", ".join(f"named_struct('Stage', '{stage}', 'Value', CAST({column} AS BIGINT), 'Stage_Order', {i})"
                          for i, (stage, column) in enumerate(stages, 1))
         return f"SELECT {', '.join(keep)}, inline(array({rows})) FROM {source}"
 
-    names = [define(t, f"SELECT * FROM parquet.`{store.table_path(run, t)}`") for t in tables]
     if "campaign_performance" in tables:
-        names.append(define("campaign_funnel", funnel(C.DIMS, C.FUNNEL_STAGES, "campaign_performance")))
+        names.append(define("campaign_funnel", funnel(C.DIMS, C.FUNNEL_STAGES, f"{schema}.campaign_performance")))
     if "campaign_aging" in tables:
         define("control_totals", "SELECT CAST(sum(Lead) AS BIGINT) AS total_lead, CAST(sum(Sale) AS BIGINT) AS "
-                                 "total_sale, sum(Revenue) AS total_revenue FROM campaign_aging")
+                                 f"total_sale, sum(Revenue) AS total_revenue FROM {schema}.campaign_aging")
     if "monthly_channel_kpis" in tables:
         keys = ["Month", "Month_Label", "Channel"]
         sums = ", ".join(f"sum({c}) AS {c}" for _, c in M.FUNNEL_STAGES)
-        source = f"(SELECT {', '.join(keys)}, {sums} FROM monthly_channel_kpis GROUP BY ALL)"
+        source = f"(SELECT {', '.join(keys)}, {sums} FROM {schema}.monthly_channel_kpis GROUP BY ALL)"
         names.append(define("monthly_funnel", funnel(keys, M.FUNNEL_STAGES, source)))
+    define("published_run", f"SELECT '{target}' AS slot, '{store.root}' AS root, '{run}' AS run")
     return names
 
 
-def published_relations(spark: SparkSession, names: list[str]) -> DataFrame:
-    """(relation_name, row_count) as another session on the same catalog sees them."""
+def publish_report_catalog(spark: SparkSession, sends_path: str, leads_path: str, invoices_path: str, root: str,
+                           as_of: str | _dt.date | None = None, schema: str = "default") -> DataFrame:
+    """Refresh all tables and name them and the two funnel views in ``schema``, for any session on the catalog.
+
+    No other refresh writes names there. Returns (relation_name, row_count) as another session sees them.
+    """
+    refresh_all_reports(spark, sends_path, leads_path, invoices_path, root, as_of)
+    store = RunStore(spark, root)
+    names = define_views(spark, store, store.current(), ALL_TABLES, schema)
     other = spark.newSession()
-    return spark.createDataFrame([(n, other.table(n).count()) for n in names], "relation_name string, row_count long")
+    return spark.createDataFrame([(n, other.table(f"{schema}.{n}").count()) for n in names],
+                                 "relation_name string, row_count long")
 
 
 def build_all(store: RunStore, run: str, raw_sends: DataFrame, raw_leads: DataFrame,
@@ -223,7 +264,7 @@ def refresh_all_reports(spark: SparkSession, sends_path: str, leads_path: str, i
 
     Every call reads the feeds as they are now, in partition folders too; only a
     run that stopped before it was published is resumed. Returns (table_name, row_count) per stored table. The funnel views are
-    defined over the published tables.
+    defined over the published tables, in a schema of the root's own (:func:`own_schema`).
     """
     as_of = as_of or _dt.date.today().isoformat()
     store = RunStore(spark, root)
@@ -231,7 +272,7 @@ def refresh_all_reports(spark: SparkSession, sends_path: str, leads_path: str, i
     build_all(store, run, read_sends(spark, sends_path), read_leads(spark, leads_path),
               read_invoices(spark, invoices_path), as_of)
     store.publish(run)
-    define_views(spark, store, run, ALL_TABLES)
+    define_views(spark, store, run, ALL_TABLES, own_schema(root))
     return store.counts(run, ALL_TABLES)
 
 
@@ -241,7 +282,7 @@ def campaign_reports_refresh(spark: SparkSession, sends: DataFrame, leads: DataF
     store = RunStore(spark, root)
     run_concurrently(_campaign_tasks(store, run, sends, leads, invoices))
     store.publish(run)
-    define_views(spark, store, run, CAMPAIGN_TABLES)
+    define_views(spark, store, run, CAMPAIGN_TABLES, own_schema(root))
     return store.counts(run, CAMPAIGN_TABLES)
 
 
@@ -252,7 +293,7 @@ def monthly_reports_refresh(spark: SparkSession, sends: DataFrame, leads: DataFr
     store = RunStore(spark, root)
     run_concurrently(_monthly_tasks(store, run, sends, leads, invoices, as_of))
     store.publish(run)
-    define_views(spark, store, run, MONTHLY_TABLES)
+    define_views(spark, store, run, MONTHLY_TABLES, own_schema(root))
     return store.counts(run, MONTHLY_TABLES)
 
 
@@ -324,7 +365,7 @@ def incremental_refresh(spark: SparkSession, sends_dir: str, leads_dir: str, inv
         build_reports(store, run, *[store.adopt(run, table, folders[feed])
                                     for table, feed in zip(CLEANED_TABLES, feeds)], as_of)
         store.publish(run)
-    define_views(spark, store, run, ALL_TABLES)
+    define_views(spark, store, run, ALL_TABLES, own_schema(root))
     return store.counts(run, ALL_TABLES)
 
 
