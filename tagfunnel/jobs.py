@@ -15,15 +15,18 @@ import uuid
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tagfunnel.plans import audiences as A
 from tagfunnel.plans import campaign as C
 from tagfunnel.plans import conversion as CV
 from tagfunnel.plans import customers as CU
+from tagfunnel.plans import journeys as J
 from tagfunnel.plans import leads as LD
 from tagfunnel.plans import messages as MS
 from tagfunnel.plans import monthly as M
 from tagfunnel.plans import quality as Q
 from tagfunnel.plans import refresh as R
 from tagfunnel.plans.model import read_propensity
+from tagfunnel.plans.tags import campaign_tag_repair as repair_campaign_tags
 from tagfunnel.sources.cleaning import ReportInputs, clean_invoices, clean_leads, clean_sends
 from tagfunnel.sources.feeds import INVOICES, LEADS, MESSAGES, SENDS, Feeds, feed_path
 from tagfunnel.sources.store import TableStore, work_dir
@@ -243,6 +246,30 @@ def lead_conversion_score(spark: SparkSession, data_dir: str, cut_off: str = "20
     return CV.lead_conversion_score(PipelineModel.load(store.current_path(name)), f.leads, f.invoices, day)
 
 
+def time_to_sale_curve(spark: SparkSession, data_dir: str, as_of: str = "2024-09-30") -> DataFrame:
+    """Share of each master campaign's leads that has bought by each day, with open leads counted fairly."""
+    f = Feeds(spark, data_dir)
+    return J.time_to_sale_curve(clean_sends(f.sends), f.leads, f.invoices, as_of)
+
+
+def last_message_before_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last message of its campaign before each lead row."""
+    f = Feeds(spark, data_dir)
+    return J.last_message_before_lead(f.leads, f.messages)
+
+
+def removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue that would be lost without each master campaign."""
+    f = Feeds(spark, data_dir)
+    return J.removal_attribution(clean_sends(f.sends), f.leads, f.invoices)
+
+
+def campaign_tag_repair(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """The sent campaign that each unknown tag of leads and invoices most likely meant."""
+    f = Feeds(spark, data_dir)
+    return repair_campaign_tags(f.sends, f.leads, f.invoices, max_distance)
+
+
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, sales and revenue scores of every customer."""
     return CU.customer_value_scores(clean_invoices(Feeds(spark, data_dir).invoices))
@@ -317,6 +344,18 @@ def contact_fatigue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return MS.contact_fatigue_curve(_messages(spark, data_dir))
 
 
+def audience_overlap(spark: SparkSession, data_dir: str, campaign: str = "always_on_wa_broadcast",
+                     from_day: str = "2024-03-01", to_day: str = "2024-05-31") -> DataFrame:
+    """Store the audience summaries per campaign and day, then compare the campaign's audience with all others."""
+    summaries = _store(spark, data_dir).replace("audience_summaries", A.audience_summaries(_messages(spark, data_dir)))
+    return A.audience_overlap(summaries, campaign, from_day, to_day)
+
+
+def read_rate_shifts(spark: SparkSession, data_dir: str, penalty: float = 3.0) -> DataFrame:
+    """Days on which a campaign's read share moved to another level."""
+    return A.read_rate_shifts(_messages(spark, data_dir), penalty)
+
+
 def send_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _clean(spark, data_dir)
     return MS.send_log_reconciliation(c.sends, _messages(spark, data_dir))
