@@ -30,6 +30,7 @@ from tagfunnel.plans.tags import campaign_tag_repair as repair_campaign_tags
 from tagfunnel.sources.cleaning import ReportInputs, clean_invoices, clean_leads, clean_sends
 from tagfunnel.sources.feeds import INVOICES, LEADS, MESSAGES, SENDS, Feeds, feed_path
 from tagfunnel.sources.store import TableStore, work_dir
+from tagfunnel.sources.workbook import FEED_TABS, read_workbook_tab
 
 
 def _paths(data_dir: str) -> tuple[str, str, str]:
@@ -72,6 +73,14 @@ def ingest_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, data_dir).replace("message_log", Feeds(spark, data_dir).messages)
 
 
+def ingest_workbook(spark: SparkSession, workbooks: str) -> DataFrame:
+    """Store the raw lead, send and invoice tables from the tabs of all workbooks in a folder; returns the invoice lines."""
+    store = _store(spark, workbooks)
+    for name, (cells, schema) in FEED_TABS.items():
+        store.replace(name, read_workbook_tab(spark, workbooks, cells, schema))
+    return store.read(INVOICES)
+
+
 # Campaign grain -------------------------------------------------------------------------------
 
 def campaign_rollup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -208,34 +208,49 @@ def _committed_batches(store: TableStore, name: str, before: int | None) -> list
     return [best[k] for k in sorted(best)]
 
 
-def streaming_lead_state(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    """Latest state per lead, merged from the arriving exports into the stored table.
+def lead_state(store: TableStore) -> DataFrame | None:
+    """The latest state of every lead after all stored batches: the merged table plus the changes since."""
+    table, waiting, _ = _lead_state_parts(store)
+    if not waiting:
+        return table
+    return merge_lead_state(table, store.spark.read.parquet(*waiting))
+
+
+def _lead_state_parts(store: TableStore) -> tuple[DataFrame | None, list[str], int]:
+    """The merged table, the folders of changes not merged yet, and the last batch stored."""
+    path = store.current_path("lead_state")
+    merged = int(path.rsplit("/", 1)[-1].split("-")[1]) if path else -1
+    batches = {_batch_id(p): p for p in _committed_batches(store, "lead_state_changes", None)}
+    return (store.spark.read.parquet(path) if path else None,
+            [p for batch_id, p in batches.items() if batch_id > merged], max(batches, default=-1))
+
+
+def streaming_lead_state(spark: SparkSession, landing: str, root: str, merge_every: int = 8,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Latest state per lead, kept current as exports arrive; :func:`lead_state` reads it at any time.
 
     A stored row is replaced only by an export with a later ``Updated_At``,
     so batches may replay or arrive out of order without changing the result.
-    Each micro-batch appends its own latest rows; once all waiting files are
-    through, these are merged into the stored table together, so a backlog of
-    many batches rewrites the table once. Its version names the last batch
-    merged, from which the next run goes on after a stop.
+    Each micro-batch stores its own latest rows, which count from then on. Every
+    ``merge_every`` batches they are merged into the main table, so neither the
+    table is rewritten for each batch nor do readers merge many of them. The
+    table's version names the last batch merged, from which it goes on after a stop.
     """
     store = TableStore(spark, root)
-    name, changes = "lead_state", "lead_state_changes"
+    changes = "lead_state_changes"
     schema = landing_schema(spark, landing)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = f"batch-{batch_id:012d}"
         if not store.version_done(changes, version):
             store.write_version(changes, merge_lead_state(None, batch), _free_version(store, changes, version))
+        _, waiting, last = _lead_state_parts(store)
+        if len(waiting) >= merge_every:
+            store.publish("lead_state", store.write_version(
+                "lead_state", lead_state(store), f"upto-{last:012d}-{uuid.uuid4().hex[:8]}"))
 
-    _run(_start(read_landing(spark, landing, schema), "append", write, f"{root}/checkpoints/lead_state"))
-    stored = store.current_path(name)
-    merged = int(stored.rsplit("/", 1)[-1].split("-")[1]) if stored else -1
-    batches = {_batch_id(path): path for path in _committed_batches(store, changes, None)}
-    waiting = [path for batch_id, path in batches.items() if batch_id > merged]
-    if waiting:
-        table = merge_lead_state(store.read(name) if stored else None, spark.read.parquet(*waiting))
-        store.publish(name, store.write_version(name, table, f"upto-{max(batches):012d}-{uuid.uuid4().hex[:8]}"))
-    return store.read(name)
+    _run(_start(read_landing(spark, landing, schema, files_per_batch), "append", write, f"{root}/checkpoints/lead_state"))
+    return lead_state(store)
 
 
 def streaming_campaign_performance(spark: SparkSession, sends: DataFrame, leads_landing: str,
