@@ -8,7 +8,7 @@ probability that the text is good.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagfunnel.llm.tables import read_table
+from tagfunnel.llm.tables import read_table, stored
 
 WIDTH = 6
 HALF = 128
@@ -34,11 +34,12 @@ class ByteConvNet:
     offset: float
 
     @classmethod
-    def fit(cls, chunks: np.ndarray, docs: np.ndarray, good: np.ndarray, filters: int = 8, steps: int = 500,
-            batch: int = 96, rate: float = 0.02, seed: int = 0) -> ByteConvNet:
-        """Learn from chunks of bytes (each CHUNK + WIDTH - 1 long), the document of each, and the documents' labels.
+    def fit(cls, portions: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], count: int, filters: int = 8,
+            steps: int = 500, batch: int = 96, rate: float = 0.02, seed: int = 0) -> ByteConvNet:
+        """Learn from ``count`` portions of the same documents, one after the other, in ``steps`` steps overall.
 
-        ``docs`` is sorted and numbers the documents from 0. Both labels weigh the same.
+        A portion holds chunks of bytes (each CHUNK + WIDTH - 1 long), the document of each, and the documents'
+        labels. The documents are sorted and numbered from 0. Both labels weigh the same.
         """
         rng = np.random.default_rng(seed)
         net = cls(rng.normal(0, 0.1, (WIDTH, 256, filters)).astype(np.float32), np.zeros(filters, np.float32),
@@ -46,10 +47,14 @@ class ByteConvNet:
         parameters = [net.filters, net.bias, net.weights, np.zeros(1, np.float32)]
         means = [np.zeros_like(p) for p in parameters]
         squares = [np.zeros_like(p) for p in parameters]
-        first = np.searchsorted(docs, np.arange(len(good) + 1))
-        sides = [np.flatnonzero(good == label) for label in (0, 1)]
-        sides = [side for side in sides if len(side)]
+        portions, left = iter(portions), 0
         for step in range(1, steps + 1):
+            if not left:
+                chunks, docs, good = next(portions)
+                left = -(-steps // count)
+                first = np.searchsorted(docs, np.arange(len(good) + 1))
+                sides = [side for side in (np.flatnonzero(good == label) for label in (0, 1)) if len(side)]
+            left -= 1
             picked = np.concatenate([rng.choice(side, batch // 2) for side in sides])
             rows = np.concatenate([np.arange(first[d], first[d + 1]) for d in picked])
             counts = first[picked + 1] - first[picked]
@@ -133,41 +138,48 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % 3 == 1
 
 
-def _sampled_chunks(per_doc: int) -> Callable:
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _portioned(portions: int) -> Callable:
+    """Every text cut into chunks that are dealt out to the portions in turn; short texts repeat theirs."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text in batch.column("text"):
+            for doc, quality, text in zip(batch.column("doc_id"), batch.column("quality"), batch.column("text")):
                 data = (text.as_py() or "").encode()
-                count = min(per_doc, max(1, len(data) // CHUNK))
-                starts = np.linspace(0, max(0, len(data) - CHUNK), count).astype(int)
-                out.append(b"".join(data[s:s + CHUNK + WIDTH - 1].ljust(CHUNK + WIDTH - 1, b"\0") for s in starts))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"),
-                                              pa.array(out, pa.binary())], ["doc_id", "quality", "chunks"])
-    return sampled
-
-
-def learn_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, per_doc: int = 6) -> ByteConvNet | None:
+                starts = np.linspace(0, max(0, len(data) - CHUNK), max(1, -(-len(data) // CHUNK))).astype(int)
+                dealt = [b"".join(data[s:s + CHUNK + WIDTH - 1].ljust(CHUNK + WIDTH - 1, b"\0")
+                                  for s in (starts[p::portions] if p < len(starts) else starts[[p % len(starts)]]))
+                         for p in range(portions)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(portions), pa.int32()), pa.array([doc.as_py()] * portions, pa.int64()),
+                     pa.array([quality.as_py()] * portions, pa.int32()), pa.array(dealt, pa.binary())],
+                    ["portion", "doc_id", "quality", "chunks"])
+    return deal
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, portions: int = 8) -> ByteConvNet | None:
     """Fit the network to ``labels.quality`` (1: good) of documents that aren't held out; None without any.
 
-    At most ``max_docs`` labelled documents, picked by a hash of their id and as
-    many of either label where there are enough, are learned from, with up to
-    ``per_doc`` chunks spread over each text.
+    At most ``max_docs`` labelled documents, picked by a hash of their id and as many of either label where there
+    are enough, are learned from. Their whole texts are cut into chunks and stored in ``portions``, each with a part
+    of every text; the network sees one portion after the other, so no more than that is in memory.
     """
     usable = labels.where(F.col("quality").isNotNull() & ~is_held_out(F.col("doc_id"))) \
         .select("doc_id", F.col("quality").cast("int").alias("quality"))
     sides = [usable.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs // 2)
              for label in (0, 1)]
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
-        .join(F.broadcast(sides[0].union(sides[1])), "doc_id") \
-        .mapInArrow(_sampled_chunks(per_doc), "doc_id long, quality int, chunks binary").toPandas()
-    if rows.empty:
+    table = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                   .join(F.broadcast(sides[0].union(sides[1])), "doc_id")
+                   .mapInArrow(_portioned(portions), "portion int, doc_id long, quality int, chunks binary"), "labelled-chunks")
+    if table.isEmpty():
         return None
-    rows = rows.sort_values("doc_id")
-    length = CHUNK + WIDTH - 1
-    owner = np.repeat(np.arange(len(rows)), rows["chunks"].str.len() // length)
-    chunks = np.frombuffer(b"".join(rows["chunks"]), np.uint8).reshape(-1, length)
-    return ByteConvNet.fit(chunks, owner, rows["quality"].to_numpy())
+
+    def read() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        length = CHUNK + WIDTH - 1
+        for portion in range(portions):
+            rows = table.where(F.col("portion") == portion).toPandas().sort_values(["doc_id", "chunks"])
+            owner = np.repeat(np.arange(len(rows)), rows["chunks"].str.len() // length)
+            yield np.frombuffer(b"".join(rows["chunks"]), np.uint8).reshape(-1, length), owner, rows["quality"].to_numpy()
+
+    return ByteConvNet.fit(read(), portions)
 
 
 def text_quality(text: Column, net: ByteConvNet | None) -> Column:

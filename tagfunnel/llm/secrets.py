@@ -2,10 +2,11 @@
 
 A small lexer reads every line that assigns something and yields pairs of a
 target name and the literals given to it: ``name = "literal"``, ``name:
-literal``, ``"name" => 'literal'``, joined strings, and constants that were
-given a literal elsewhere in the text, also by way of other names. Each pair is
-scored by how sensitive the name sounds and how much the literal looks like a
-credential. Fixed formats (credential assignments, access key ids, long hex
+literal``, ``"name" => 'literal'``, ``names["name"] = b"literal"``, strings in
+triple quotes, on later lines or joined from parts, ``#define`` lines, XML
+elements, and constants that were given a literal elsewhere in the text, also by
+way of other names. Each pair is scored by how sensitive the name sounds and how
+much the literal, its parts put together, looks like a credential. Fixed formats (credential assignments, access key ids, long hex
 strings) are found as well.
 """
 
@@ -52,6 +53,15 @@ _LEXEMES = re.compile(r"""(?P<string>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|`(?
                       r"""|(?P<compare>[=!<>]=+)|(?P<assign>:=|=>|=|:)|(?P<join>\+)"""
                       r"""|(?P<word>(?:[^\s"'`=:+,;(){}\[\]<>\\]|\\.)+)|(?P<end>[,;(){}\[\]<>"'`])""")
 _LINE = re.compile(r"[^\n]+")
+_PREFIXES = {"b", "r", "f", "u", "l", "br", "rb", "fr", "rf", "u8"}
+_STRING = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+')"""
+_TRIPLE = re.compile(r'''"""((?:[^"\\]|\\.|"(?!""))*+)"""|\'\'\'((?:[^'\\]|\\.|'(?!''))*+)\'\'\'''', re.DOTALL)
+# What may follow an assignment, an opening bracket or a plus sign at the end of its line.
+_LATER_STRINGS = re.compile(rf"[ \t]*+[\\]?[ \t]*+(?:(?:#|//)[^\n]*+)?\n\s*+((?:[bru]?{_STRING}\s*+(?:[+.\\]\s*+)?)++)")
+_LATER_VALUE = re.compile(r"[ \t]*+(?:[|>][-+0-9]*+)?[ \t]*+\n[ \t]++([^\s#\"'][^\n]*+)")
+_EACH_STRING = re.compile(_STRING)
+_DEFINE = re.compile(rf"#[ \t]*+define[ \t]++(\w++)[ \t]++(?:({_STRING})|([^\s\"']++))")
+_ELEMENT = re.compile(r"<([A-Za-z][\w.:-]*+)(?:\s[^<>]*+)?>\s*+([^<>\s]++)\s*+</\1\s*+>")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -71,27 +81,74 @@ class Literal(NamedTuple):
     quoted: bool
 
 
+def _string(text: str, start: int, end: int) -> Literal:
+    """The string between two quotes at ``start`` and before ``end``."""
+    return Literal(text[start + 1:end - 1], start + 1, end - 1, True)
+
+
+def _target(lexemes: list[tuple], i: int) -> str | None:
+    """The name that the assignment sign at ``i`` gives a value: a key in brackets, or the name before its type."""
+    if i > 3 and lexemes[i - 1][1] == "]" and lexemes[i - 3][1] == "[" and lexemes[i - 2][0] in ("string", "word"):
+        i -= 1
+    elif i > 2 and lexemes[i][1] == "=" and lexemes[i - 2][1] == ":" and lexemes[i - 3][0] == lexemes[i - 1][0] == "word":
+        i -= 2
+    return lexemes[i - 1][1].strip("\"'`") if i and lexemes[i - 1][0] in ("string", "word") else None
+
+
+def _value(text: str, lexemes: list[tuple], i: int) -> list[Literal]:
+    """The literals that follow the assignment sign at ``i``, on its line or on later ones."""
+    values, j = [], i + 1
+    bracket = j < len(lexemes) and lexemes[j][1] in ("(", "[")
+    j += bracket
+    while j < len(lexemes) and lexemes[j][0] in ("string", "word"):
+        what, value, start, end = lexemes[j]
+        following = lexemes[j + 1] if j + 1 < len(lexemes) else None
+        if what == "word":
+            if following and following[0] == "string" and following[2] == end and value.lower() in _PREFIXES:
+                j += 1
+                continue
+            if bracket or values and not lexemes[j - 1][0] == "join":
+                break
+            values.append(Literal(value, start, end, False))
+        elif value in ('""', "''") and (long := _TRIPLE.match(text, start)):
+            group = 1 if long[1] is not None else 2
+            return [*values, Literal(long[group], *long.span(group), True)]
+        else:
+            values.append(_string(text, start, end))
+        j += 1
+        if following and following[0] == "join":
+            j += 1
+        elif what == "word":
+            return values
+    if j < len(lexemes) and not lexemes[j][1].startswith(("#", "//")):
+        return values
+    later = _LATER_STRINGS.match(text, lexemes[j - 1][3]) if bracket or not values or lexemes[j - 1][0] == "join" else None
+    if later:
+        return values + [_string(text, *m.span()) for m in _EACH_STRING.finditer(text, *later.span(1))]
+    return values
+
+
 def assignments(text: str) -> list[tuple[str, list[Literal]]]:
-    """(target name, literals of its value) for each assignment in source or configuration syntax."""
+    """(target name, literals of its value) for each assignment in source or configuration syntax, in text order."""
     found = []
     for line in _LINE.finditer(text):
         if "=" not in line[0] and ":" not in line[0]:
             continue
         lexemes = [(m.lastgroup, m[0], m.start(), m.end()) for m in _LEXEMES.finditer(text, line.start(), line.end())]
-        for i, (kind, _, _, _) in enumerate(lexemes):
-            if kind != "assign" or i == 0 or lexemes[i - 1][0] not in ("string", "word"):
+        for i, (kind, sign, start, end) in enumerate(lexemes):
+            if kind != "assign" or (name := _target(lexemes, i)) is None:
                 continue
-            values, j = [], i + 1
-            while j < len(lexemes) and lexemes[j][0] in ("string", "word"):
-                what, value, start, end = lexemes[j]
-                quoted = what == "string"
-                values.append(Literal(value[1:-1] if quoted else value, start + quoted, end - quoted, quoted))
-                if j + 1 == len(lexemes) or lexemes[j + 1][0] != "join":
-                    break
-                j += 2
+            values = _value(text, lexemes, i)
+            if sign == ":" and (not values or values[0].text.startswith("|")) and (block := _LATER_VALUE.match(text, end)):
+                values = [Literal(block[1].rstrip(), block.start(1), block.start(1) + len(block[1].rstrip()), False)]
             if values:
-                found.append((lexemes[i - 1][1].strip("\"'`"), values))
-    return found
+                found.append((start, name, values))
+    if "define" in text:
+        found += [(m.start(), m[1], [_string(text, *m.span(2)) if m[2] else Literal(m[3], *m.span(3), False)])
+                  for m in _DEFINE.finditer(text)]
+    if "</" in text:
+        found += [(m.start(), m[1], [Literal(m[2], *m.span(2), False)]) for m in _ELEMENT.finditer(text)]
+    return [pair[1:] for pair in sorted(found, key=lambda pair: pair[0])]
 
 
 def name_score(name: str) -> float:
@@ -164,7 +221,12 @@ def find_secrets(text: str | None) -> list[Secret]:
     literals = set()
     for name, values in _resolved(assignments(text)):
         if weight := name_score(name):
-            literals |= {v for v in itertools.chain(*values) if weight * literal_score(v, weight >= STRONG) >= THRESHOLD}
+            parts = [v for v in itertools.chain(*values) if v.text]
+            if len(parts) > 1 and all(v.quoted for v in parts):
+                whole = Literal("".join(v.text for v in parts), parts[0].start, parts[-1].end, True)
+                if weight * literal_score(whole, weight >= STRONG) >= THRESHOLD:
+                    literals.update(parts)
+            literals |= {v for v in parts if weight * literal_score(v, weight >= STRONG) >= THRESHOLD}
     starts = sorted((s.start, s.end) for s in found)
     reach = list(itertools.accumulate((end for _, end in starts), max, initial=-1))
     found += [Secret("literal", v.start, v.end, v.start) for v in literals
