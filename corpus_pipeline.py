@@ -46,11 +46,11 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group (five-word shingles, similarity 0.8 or more).
+    """Keep the first document of each near-duplicate group (two-word shingles, similarity 0.8 or more).
 
     Rows with the same ``doc_id`` are one document, and rows without one stay.
     """
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id")
+    copies = near_duplicates(docs, words=2).where("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
