@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagfunnel.llm.filters import HashFilter
 from tagfunnel.llm.tables import read_table, stored
 from tagfunnel.llm.words import column_words, mix
 
 SLICE_WORDS = 1 << 20
-FILTER_BITS = 27
 HEAVY_SHARE = 1000
 PARTS = 1024
 RANK_PARTS = 256
@@ -61,21 +61,6 @@ def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                   ["lang", "word", "id", "count"])
 
 
-class PhraseFilter:
-    """Which phrase ids may be frequent: one bit for each value of an id's leading bits, so its size never grows."""
-
-    def __init__(self, frequent: DataFrame):
-        slot = F.shiftrightunsigned("id", 64 - FILTER_BITS)
-        cells = frequent.groupBy(F.shiftright(slot, 6).alias("cell")) \
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(id, {64 - FILTER_BITS}) & 63 AS INT))")).alias("bits")).toArrow()
-        self.cells = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-        self.cells[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-
-    def __call__(self, ids: np.ndarray) -> np.ndarray:
-        slot = ids >> np.uint64(64 - FILTER_BITS)
-        return (self.cells[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _merged(parts: list[tuple]) -> tuple:
     """Counters added up per phrase: (phrase, prefix, next, part, count)."""
     phrase, prefix, following, part, count = (np.concatenate(column) for column in zip(*parts))
@@ -164,7 +149,7 @@ def _frequent_phrases(pieces: DataFrame, shorter: DataFrame, total: int, min_cou
     most, have larger ones, which are split by the following word.
     """
     heavy = np.array([r.id for r in shorter.where(F.col("a") * HEAVY_SHARE >= total).select("id").collect()], np.int64)
-    known = pieces.sparkSession.sparkContext.broadcast(PhraseFilter(shorter))
+    known = pieces.sparkSession.sparkContext.broadcast(HashFilter(shorter))
     stripes = pieces.mapInArrow(_counted_phrases(known, heavy.view(np.uint64), longest), _STRIPES)
     merged = stripes.repartition("prefix", "part") \
         .select("prefix", "part", F.inline(F.arrays_zip("next", "count"))) \

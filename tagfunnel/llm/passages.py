@@ -1,14 +1,13 @@
-"""Removing passages that repeat earlier documents, as relative Lempel-Ziv factors.
-
-A document is parsed against all documents with smaller ids: a factor is a
-longest run of words of which every window of ``window`` words occurs in one of
-them, and words in no factor are literals. The reference is indexed by anchors.
-Of the short word runs in a window, the one with the smallest hash is its
-anchor, so equal windows have equal anchors wherever they stand, and about one
-run in five is an anchor. Each block of the index holds the windows around its
-anchors; documents are parsed against every block at once by a shuffle on the
-anchor. Windows are compared one by one, also where factors begin and end, so
-the covered words are exactly those of windows that occur earlier.
+"""Removing passages that repeat earlier documents.
+
+A passage is repeated where a window of ``window`` words also occurs in a
+document with a smaller id. Of the short word runs in a window, the one with
+the smallest hash is its anchor, so equal windows have equal anchors wherever
+they stand, and about one run in five is an anchor. Anchors are counted first:
+only windows around those that two documents share can repeat. These windows
+meet in a shuffle on the anchor and are compared one by one, so the covered
+words are exactly those of windows that occur earlier. Neighbouring hits are
+joined to factors.
 """
 
 from __future__ import annotations
@@ -20,11 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagfunnel.llm.tables import read_table
+from tagfunnel.llm.filters import HashFilter
+from tagfunnel.llm.tables import read_table, stored
 from tagfunnel.llm.words import column_words, mix, window_hashes
 
 RUN = 4
-PRINT_BYTES = 5
+PRINT_BYTES = 8
+SLICE_ROWS = 2500
+HEAVY_SHARE = 1000
+PARTS = np.uint64(1024)
 _ENTRY = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int32()), ("count", pa.int32()),
                     ("prints", pa.binary())])
 _SPAN = pa.schema([("doc_id", pa.int64()), ("first", pa.int32()), ("count", pa.int32())])
@@ -48,19 +51,45 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(breaks)))
 
 
-def _indexed(window: int) -> Callable:
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, bounds = column_words(batch.column("text"))
+def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
+    """Word hashes, document ids, row and start of each window, its anchor's place and hash, and the rows' bounds."""
+    for batch in batches:
+        for part in range(0, batch.num_rows, SLICE_ROWS):
+            rows = batch.slice(part, SLICE_ROWS)
+            words, bounds = column_words(rows.column("text"))
             if len(words) < window:
                 continue
-            docs = np.asarray(batch.column("doc_id"))
-            row = np.repeat(np.arange(len(docs)), np.diff(bounds))
+            row = np.repeat(np.arange(rows.num_rows), np.diff(bounds))
             starts = np.flatnonzero(row[:len(words) - window + 1] == row[window - 1:])
-            if not len(starts):
+            if len(starts):
+                at = _anchors(words, window)[starts]
+                yield words, np.asarray(rows.column("doc_id")), row[starts], starts, at, window_hashes(words, RUN)[at], bounds
+
+
+def _anchored(window: int) -> Callable:
+    """(id, low, high, places) of each anchor: the smallest and the largest document around it, and how often it stands."""
+    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, docs, row, _, at, anchor, _ in _windows(batches, window):
+            new = np.diff(at, prepend=-1) != 0
+            anchor, of = anchor[new], docs[row[new]]
+            order = np.lexsort((of, anchor))
+            begins, lengths = _runs(np.diff(anchor[order], prepend=~anchor[order[:1]]) != 0)
+            yield pa.record_batch([pa.array(anchor[order[begins]].view(np.int64)), pa.array(of[order[begins]]),
+                                   pa.array(of[order[begins + lengths - 1]]), pa.array(lengths)], ["id", "low", "high", "places"])
+    return anchored
+
+
+def _indexed(window: int, shared, heavy: np.ndarray) -> Callable:
+    """Entries of the windows around ``shared`` anchors; those of ``heavy`` anchors are split by their own hash."""
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, docs, row, starts, at, anchor, bounds in _windows(batches, window):
+            kept = shared.value(anchor)
+            if not kept.any():
                 continue
-            at = _anchors(words, window)[starts]
-            prints, row = window_hashes(words, window, seed=1)[starts], row[starts]
+            row, starts, at, anchor = row[kept], starts[kept], at[kept], anchor[kept]
+            prints = window_hashes(words, window, seed=1)[starts]
+            split = np.isin(anchor, heavy)
+            anchor[split] = mix(anchor[split] + prints[split] % PARTS)
             first = starts - bounds[row]
             # What an earlier document of the batch holds is settled here and needs no look-up.
             order = np.lexsort((docs[row], prints))
@@ -68,9 +97,10 @@ def _indexed(window: int) -> Callable:
             settled = np.empty(len(order), bool)
             settled[order] = docs[row][order] > np.repeat(docs[row][order[begins]], lengths)
             begins, lengths = _runs((np.diff(row, prepend=-1) != 0) | (np.diff(settled, prepend=~settled[:1]) != 0)
-                                    | ((np.diff(at, prepend=-1) != 0) & ~settled))
+                                    | (np.diff(starts, prepend=-9) != 1)
+                                    | ((np.diff(anchor, prepend=~anchor[:1]) != 0) & ~settled))
             known = settled[begins]
-            anchor = window_hashes(words, RUN)[at[begins]]
+            anchor = anchor[begins]
             anchor[known] = mix(docs[row[begins[known]]].astype(np.uint64))
             raw = prints.view(np.uint8).reshape(-1, 8)[~settled, :PRINT_BYTES].tobytes()
             offsets = np.concatenate([[0], np.cumsum(np.where(known, 0, lengths) * PRINT_BYTES)]).astype(np.int32)
@@ -101,7 +131,7 @@ def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             raw[:, :PRINT_BYTES] = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]] \
                 .reshape(-1, PRINT_BYTES)
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            windows = raw.view(np.uint64)[:, 0] ^ (mix(anchor.view(np.uint64))[owner] << np.uint64(8 * PRINT_BYTES))
+            windows = raw.view(np.uint64)[:, 0]
             group = np.cumsum(np.diff(anchor, prepend=anchor[:1]) != 0)[owner]
             if anchor[0] == last:
                 windows, group = np.concatenate([kept, windows]), np.concatenate([np.zeros(len(kept), int), group])
@@ -149,8 +179,15 @@ def repeated_factors(docs: DataFrame, window: int = 13) -> DataFrame:
     A run covers ``count + window - 1`` words from word ``first`` on; runs of a
     document may touch or overlap. Documents without words have none.
     """
-    entries = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL") \
-        .mapInArrow(_indexed(window), "anchor long, doc_id long, first int, count int, prints binary")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+    anchors = stored(texts.mapInArrow(_anchored(window), "id long, low long, high long, places long").groupBy("id")
+                     .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("places").alias("places"))
+                     .where("low < high"), "shared-anchors")
+    total = anchors.agg(F.sum("places")).first()[0] or 0
+    heavy = [r.id for r in anchors.where(F.col("places") * HEAVY_SHARE >= total).select("id").collect()]
+    shared = docs.sparkSession.sparkContext.broadcast(HashFilter(anchors))
+    entries = texts.mapInArrow(_indexed(window, shared, np.array(heavy, np.int64).view(np.uint64)),
+                               "anchor long, doc_id long, first int, count int, prints binary")
     return entries.repartition("anchor").sortWithinPartitions("anchor", "doc_id") \
         .mapInArrow(_looked_up, "doc_id long, first int, count int")
 

@@ -54,7 +54,7 @@ def test_split_stripes_and_small_slices_count_the_same(spark, monkeypatch):
     """Prefixes with a large share of the words are counted in parts, texts in overlapping slices."""
     docs = spark.createDataFrame(_phrase_rows(), "lang string, text string")
     want = {tuple(r) for r in collocations.collocations(docs, min_count=2).collect()}
-    monkeypatch.setattr(collocations, "HEAVY_SHARE", 0)
+    monkeypatch.setattr(collocations, "HEAVY_SHARE", 10**9)
     assert {tuple(r) for r in collocations.collocations(docs, min_count=2).collect()} == want
     batches = docs.toArrow().cast(docs.select("lang", "text").toArrow().schema).to_batches()
     everything = type("Known", (), {"value": staticmethod(lambda ids: np.ones(len(ids), bool))})
