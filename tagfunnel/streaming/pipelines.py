@@ -34,7 +34,7 @@ from tagfunnel.plans.messages import (
     keyed_log,
     read_rate_from_counts,
 )
-from tagfunnel.plans.quality import LEAD_COLUMNS, merge_lead_state
+from tagfunnel.plans.quality import merge_lead_state
 from tagfunnel.sources.cleaning import clean_invoices, clean_leads
 from tagfunnel.sources.feeds import INVOICE_SCHEMA, MESSAGE_SCHEMA
 from tagfunnel.sources.store import TableStore, _jvm_path, path_exists
