@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a Spark session and a data folder holding the raw feeds.
 
 The folder holds ``campaign_sends``, ``crm_leads``, ``invoice_lines`` and
-``message_log`` as Parquet. Jobs that store a table write it under the
+``message_log`` as Parquet, and for the jobs that link them ``recipient_leads``
+and ``template_catalog``. Jobs that store a table write it under the
 session's ``spark.checkpoint.dir`` (see :func:`tagfunnel.sources.store.work_dir`)
 and return the stored table read back; the others return a lazy DataFrame.
 """
@@ -23,8 +24,10 @@ from tagfunnel.plans import journeys as J
 from tagfunnel.plans import leads as LD
 from tagfunnel.plans import messages as MS
 from tagfunnel.plans import monthly as M
+from tagfunnel.plans import outcomes as O
 from tagfunnel.plans import quality as Q
 from tagfunnel.plans import refresh as R
+from tagfunnel.plans import retention as RT
 from tagfunnel.plans.model import read_propensity
 from tagfunnel.plans.tags import campaign_tag_repair as repair_campaign_tags
 from tagfunnel.sources.cleaning import ReportInputs, clean_invoices, clean_leads, clean_sends
@@ -284,6 +287,20 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return CU.customer_value_scores(clean_invoices(Feeds(spark, data_dir).invoices))
 
 
+def read_to_sale_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines credited to the message that their buyer read last before buying."""
+    f = Feeds(spark, data_dir)
+    return O.read_to_sale_attribution(f.messages, f.recipients, f.invoices)
+
+
+def personal_data_expiry(spark: SparkSession, data_dir: str, cut_off: str = "2024-08-01") -> DataFrame:
+    """Store leads and invoice lines without the contact data of people inactive since ``cut_off``; returns the leads."""
+    f, store, day = Feeds(spark, data_dir), _store(spark, data_dir), _dt.date.fromisoformat(cut_off)
+    expired = store.replace("expired_leads", RT.expired_leads(f.leads, f.invoices, day))
+    store.replace("retained_invoice_lines", RT.remove_line_contacts(f.invoices, expired, day))
+    return store.replace("retained_leads", RT.remove_lead_contacts(f.leads, expired))
+
+
 # Refresh ------------------------------------------------------------------------------------
 
 def publish_report_catalog(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -365,6 +382,12 @@ def read_rate_shifts(spark: SparkSession, data_dir: str, penalty: float = 3.0) -
     return A.read_rate_shifts(_messages(spark, data_dir), penalty)
 
 
+def template_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the send sheet spent on each message template, and how often its messages were read."""
+    f = Feeds(spark, data_dir)
+    return O.template_performance(f.sends, f.templates, f.messages)
+
+
 def send_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _clean(spark, data_dir)
     return MS.send_log_reconciliation(c.sends, _messages(spark, data_dir))

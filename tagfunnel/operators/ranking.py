@@ -10,33 +10,32 @@ from pyspark.sql import functions as F
 from tagfunnel.sources.store import work_dir
 
 
-def lower_median(df: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group, the value at position ceil(n/2) of its n non-null values sorted ascending.
-
-    The rows are range-partitioned and sorted by (group, value) over the whole
-    cluster, so a large group spans many partitions. Each row gets its position
-    inside its partition; per-partition counts (one small row per partition and
-    group) give every group's offset in each partition, and the row at the
-    target rank is picked by position. The sorted table is checkpointed to the
-    shared checkpoint folder so both passes see one and the same layout.
+def lower_median(df: DataFrame, group: Sequence[str], value: str, name: str, width: int = 1_000_000) -> DataFrame:
+    """Per group, the whole number at position ceil(n/2) of its n non-null values sorted ascending.
+
+    Nothing is sorted row by row. The rows are counted in bins of ``width``
+    values, which tells the bin of the median and its position in there; only
+    that bin is then counted value by value. Both passes are partial aggregates,
+    so a task holds counts, and never the rows of a group.
     """
-    work_dir(df.sparkSession)
-    sorted_rows = df.select(*group, value).where(F.col(value).isNotNull()).orderBy(*group, value)
-    ranked = sorted_rows.withColumns({
-        "__pid": F.spark_partition_id(),
-        "__pos": F.monotonically_increasing_id(),
-    }).checkpoint(eager=True)
-    parts = ranked.groupBy("__pid", *group).agg(
-        F.count(F.lit(1)).alias("__c"), F.min("__pos").alias("__first"))
-    before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumns({
-        "__before": F.coalesce(F.sum("__c").over(before), F.lit(0)),
-        "__n": F.sum("__c").over(Window.partitionBy(*group)),
-    })
-    target = F.ceil(F.col("__n") / 2)
-    picks = parts.where((F.col("__before") < target) & (target <= F.col("__before") + F.col("__c"))) \
-        .select((F.col("__first") + target - F.col("__before") - 1).alias("__pos"))
-    return ranked.join(picks, "__pos").select(*group, F.col(value).alias(name))
+    rows = df.where(F.col(value).isNotNull()).select(*group, value).withColumn("__bin", F.floor(F.col(value) / width))
+
+    def reached(counts: DataFrame, order: str) -> DataFrame:
+        """The first row of each group at which the running count reaches ``__target``."""
+        running = Window.partitionBy(*group).orderBy(order)
+        return counts.withColumn("__upto", F.sum("__c").over(running)) \
+            .where((F.col("__upto") >= F.col("__target")) & (F.col("__upto") - F.col("__c") < F.col("__target")))
+
+    bins = rows.groupBy(*group, "__bin").agg(F.count(F.lit(1)).alias("__c")) \
+        .withColumn("__target", F.ceil(F.sum("__c").over(Window.partitionBy(*group)) / 2))
+    middle = reached(bins, "__bin").select(
+        *[F.col(g).alias(f"__{g}") for g in group], F.col("__bin").alias("__middle"),
+        (F.col("__target") - F.col("__upto") + F.col("__c")).alias("__target"))
+    same = F.col("__bin") == F.col("__middle")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"__{g}"))
+    values = rows.join(middle, same).groupBy(*group, value, "__target").agg(F.count(F.lit(1)).alias("__c"))
+    return reached(values, value).select(*group, F.col(value).alias(name))
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:

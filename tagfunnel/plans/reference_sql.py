@@ -1,7 +1,7 @@
 """Reference SQL for DuckDB, one file per query, used to test the Spark queries.
 
 Each query file under ``sql/`` is a ``WITH`` query over the raw feed tables
-(``campaign_sends``, ``crm_leads``, ``invoice_lines``, ``message_log``). The
+(``campaign_sends``, ``crm_leads``, ``invoice_lines``, ``message_log``) and the lists that link them. The
 shared ``feeds_prelude.sql`` holds the cleaned feeds and the campaign rollup
 as common table expressions and is spliced in front of each query's own; a
 ``{{name}}`` in a file stands for the statement of query ``name``, used as a

@@ -43,11 +43,13 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("Logged_At", T.TimestampNTZType()),
 ])
 
-# Table names of the four feeds inside a data folder.
+# Table names of the four feeds and of the two lists that link them, inside a data folder.
 SENDS = "campaign_sends"
 LEADS = "crm_leads"
 INVOICES = "invoice_lines"
 MESSAGES = "message_log"
+RECIPIENTS = "recipient_leads"
+TEMPLATES = "template_catalog"
 
 
 def _format_of(path: str | list[str], fmt: str | None) -> str:
@@ -113,7 +115,7 @@ def read_messages(spark: SparkSession, path: str | list[str], fmt: str | None =
 
 
 class Feeds:
-    """The four raw feeds of one data folder, read lazily on first use."""
+    """The raw feeds and linking lists of one data folder, read lazily on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -140,3 +142,13 @@ class Feeds:
     @property
     def messages(self) -> DataFrame:
         return self._get(MESSAGES, read_messages)
+
+    @property
+    def recipients(self) -> DataFrame:
+        """Links of masked recipients to leads, one row per export of a link."""
+        return self._get(RECIPIENTS, read_inferred_feed)
+
+    @property
+    def templates(self) -> DataFrame:
+        """Names of template ids, one row per export of a template."""
+        return self._get(TEMPLATES, read_inferred_feed)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-FEED_TABLES = ("campaign_sends", "crm_leads", "invoice_lines", "message_log")
+FEED_TABLES = ("campaign_sends", "crm_leads", "invoice_lines", "message_log", "recipient_leads", "template_catalog")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

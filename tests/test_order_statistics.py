@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagfunnel.operators.ranking import lower_median
@@ -13,12 +14,13 @@ from tagfunnel.plans import messages as MS
 from tagfunnel.sources.feeds import MESSAGE_SCHEMA
 
 
-def test_lower_median_matches_sorting(spark):
+@pytest.mark.parametrize("width", [1, 7, 1_000_000])
+def test_lower_median_matches_sorting(spark, width):
     rng = random.Random(5)
     rows = [(g, rng.randint(-50, 500)) for g in range(7) for _ in range(rng.randint(1, 300))]
     rows += [(7, None), (7, 3), (8, 4), (8, 4), (8, 9), (8, 9)]
     df = spark.createDataFrame(rows, "g int, v long").repartition(5)
-    got = {r.g: r.m for r in lower_median(df, ["g"], "v", "m").collect()}
+    got = {r.g: r.m for r in lower_median(df, ["g"], "v", "m", width).collect()}
     want = {}
     for g in {r[0] for r in rows}:
         vals = sorted(v for k, v in rows if k == g and v is not None)
