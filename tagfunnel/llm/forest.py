@@ -8,6 +8,7 @@ within leaves, and links are confirmed by their exact cosine.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -22,6 +23,15 @@ from tagfunnel.llm.vectors import matrix, unit, usable_vectors
 from tagfunnel.operators.components import connected_components
 
 
+# A crowded leaf is parted along up to this many directions in a row, into up to two to the power of it.
+DEPTH = 4
+
+
+def _margin(min_cosine: float, size: int) -> float:
+    """How far from a split a vector still goes to both sides; most partners within ``min_cosine`` are no further apart."""
+    return 0.8 * math.sqrt(2 - 2 * min_cosine) / math.sqrt(size)
+
+
 @dataclass
 class Split:
     """An inner node of a tree; vectors within ``margin`` of the threshold go to both sides."""
@@ -47,7 +57,7 @@ def grow_forest(sample: np.ndarray, trees: int, leaf: int, min_cosine: float, se
             return next(leaves)
         direction = rng.normal(size=members.shape[1])
         direction /= np.linalg.norm(direction)
-        margin = 0.8 * math.sqrt(2 - 2 * min_cosine) / math.sqrt(members.shape[1])
+        margin = _margin(min_cosine, members.shape[1])
         along = members @ direction
         threshold = float(np.median(along))
         below, above = along <= threshold + margin, along >= threshold - margin
@@ -85,6 +95,89 @@ def _routed(forest: list[Split | int]) -> Callable:
     return route
 
 
+@functools.lru_cache(4096)
+def _direction(leaf: int, node: int, size: int) -> np.ndarray:
+    """The direction of a node below ``leaf``, drawn from 97 families so that tasks need not ship or redraw them."""
+    direction = np.random.default_rng([leaf % 97, node]).normal(size=size)
+    return direction / np.linalg.norm(direction)
+
+
+def _fitted_cuts(leaf: int, min_cosine: float) -> Callable:
+    """Medians of a sampled leaf along its directions, by node (1 is the root, 2n and 2n+1 are below n); NaN ends a branch."""
+    def fit(sampled: pa.Table) -> pa.Table:
+        units = unit(matrix(sampled["vector"].combine_chunks()))
+        name, target = sampled["leaf"][0].as_py(), leaf * len(units) / sampled["rows"][0].as_py()
+        cuts, margin = np.full(1 << DEPTH, np.nan), _margin(min_cosine, units.shape[1])
+
+        def grow(node: int, members: np.ndarray) -> None:
+            if node >= len(cuts) or len(members) <= max(16, target):
+                return
+            along = members @ _direction(name, node, units.shape[1])
+            cut = np.median(along)
+            below, above = along <= cut + margin, along >= cut - margin
+            if (below & above).mean() <= 0.5:
+                cuts[node] = cut
+                grow(2 * node, members[below])
+                grow(2 * node + 1, members[above])
+
+        grow(1, units)
+        return pa.table({"label": sampled["label"][:1], "leaf": sampled["leaf"][:1], "cuts": pa.array([cuts.tolist()])})
+    return fit
+
+
+def _parted(min_cosine: float, step: int) -> Callable:
+    """New leaves of each vector in a leaf with cuts; ``step`` is part of their number, so no two leaves share one."""
+    def part(vectors: pa.Array, leaves: pa.Array, cuts: pa.Array) -> pa.Array:
+        units, names, cuts = unit(matrix(vectors)), np.asarray(leaves), matrix(cuts)
+        margin = _margin(min_cosine, units.shape[1])
+        out = [[] for _ in names]
+        for name in np.unique(names).tolist():
+            pending = [(1, np.flatnonzero(names == name))]
+            while pending:
+                node, rows = pending.pop()
+                ends = np.isnan(cuts[rows, node]) if node < 1 << DEPTH else np.ones(len(rows), bool)
+                for row in rows[ends]:
+                    out[row].append((step << 60) + ((name & (1 << 60) - 1) << DEPTH + 1) + node)
+                rows = rows[~ends]
+                if len(rows):
+                    along = units[rows] @ _direction(name, node, units.shape[1]) - cuts[rows, node]
+                    pending += [(2 * node, rows[along <= margin]), (2 * node + 1, rows[along >= -margin])]
+        return pa.array(out, pa.list_(pa.int64()))
+    return part
+
+
+def part_crowded_leaves(routed: DataFrame, leaf: int, min_cosine: float, sample: int) -> DataFrame:
+    """``routed`` with every leaf of more than ``4 * leaf`` vectors parted again, until none is left.
+
+    The first trees are grown on a bounded sample, so their leaves grow with
+    the table. Each crowded leaf is therefore sampled in turn (about ``sample``
+    of its vectors, one task each), and all its vectors are spread by the cuts
+    found. A leaf shrinks to a tenth or so each time; one whose vectors are so
+    close that most would go to both sides stays whole.
+    """
+    parted = routed
+    for step in range(1, 8):
+        newest = F.shiftright("leaf", 60) == step - 1
+        crowded = parted.where(newest).groupBy("label", "leaf").agg(F.count(F.lit(1)).alias("rows")) \
+            .where(F.col("rows") > 4 * leaf)
+        sampled = parted.join(crowded, ["label", "leaf"]) \
+            .where(F.pmod(F.xxhash64(F.lit(step), "id"), F.ceil(F.col("rows") / sample)) == 0) \
+            .select("label", "leaf", "rows", "vector")
+        label = routed.schema["label"].dataType.simpleString()
+        cuts = stored(sampled.groupBy("label", "leaf").applyInArrow(
+            _fitted_cuts(leaf, min_cosine), f"label {label}, leaf long, cuts array<double>")
+            .where(~F.isnan(F.col("cuts")[1])), "leaf-cuts")
+        if cuts.isEmpty():
+            break
+        spread = F.arrow_udf(_parted(min_cosine, step), "array<bigint>")("vector", "leaf", "cuts")
+        parts = parted.join(cuts, ["label", "leaf"]).withColumn("leaf", F.explode(spread)).drop("cuts")
+        parted = stored(parted.join(cuts, ["label", "leaf"], "left_anti").unionByName(parts), "parted-leaves")
+    if parted is routed:
+        return routed
+    leaves = parted.groupBy("label", "id").agg(F.collect_list("leaf").alias("leaves"))
+    return stored(parted.drop("leaves").join(leaves, ["label", "id"]), "vector-leaves")
+
+
 def _padded(lists: pa.Array, fill: int) -> np.ndarray:
     bounds = np.asarray(lists.offsets)
     counts = np.diff(bounds)
@@ -139,10 +232,13 @@ def link_similar(rows: DataFrame, min_cosine: float = 0.98, trees: int = 5, leaf
     vectors have a cosine of ``min_cosine`` or more. ``n_links`` counts the other
     rows linked directly, ``component_id`` is the smallest id reachable by
     links, and ``kept`` marks the row with that id. Vectors that are null, zero
-    or hold null or non-finite components link with nothing.
+    or hold null or non-finite components link with nothing; vectors of
+    different lengths fail the job.
 
     The trees are grown on a sample of at most ``sample`` different vectors,
-    picked by a hash of their id, and every vector is indexed. Equal vectors are
+    picked by a hash of their id, and every vector is indexed. Leaves that are
+    still crowded are parted again (see :func:`part_crowded_leaves`), so the
+    pairs compared grow with the rows, not with their square. Equal vectors are
     compared once and counted by their number. Leaves are compared block by
     block, so a crowded leaf is spread over many tasks, and a pair that shares
     several leaves counts in the first one only.
@@ -160,6 +256,7 @@ def link_similar(rows: DataFrame, min_cosine: float = 0.98, trees: int = 5, leaf
     routed = stored(classes.select("label", "id", "copies", "vector",
                                    F.arrow_udf(_routed(forest), "array<bigint>")(F.col("vector")).alias("leaves"))
                     .withColumn("leaf", F.explode("leaves")), "vector-leaves")
+    routed = part_crowded_leaves(routed, leaf, min_cosine, sample // 10)
     sizes = routed.groupBy("label", "leaf").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
     blocks = stored(routed.join(stored(sizes, "leaf-sizes"), ["label", "leaf"])
                     .groupBy("label", "leaf", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("number"))

@@ -20,7 +20,10 @@ def usable_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
 
 
 def matrix(column: pa.Array) -> np.ndarray:
-    """A list column as one row per vector."""
+    """A list column as one row per vector; raises ValueError if the vectors differ in length."""
+    lengths = np.diff(np.asarray(column.offsets))
+    if len(lengths) and (lengths != lengths[0]).any():
+        raise ValueError(f"vectors of {lengths.min()} and of {lengths.max()} numbers in one column")
     flat = np.asarray(column.flatten(), dtype=np.float64)
     return flat.reshape(len(column), -1) if len(column) else flat.reshape(0, 1)
 

@@ -50,6 +50,34 @@ def test_links_equal_all_cosines(vectors):
     assert forest.link_similar(vectors.where("false")).count() == 0
 
 
+def test_crowded_leaves_are_parted_without_losing_links(spark):
+    """Leaves of trees grown on a tiny sample are parted again; pairs of close vectors still meet in one of them."""
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(3000, 24))
+    numbers = np.concatenate([base, base + rng.normal(size=base.shape) * 0.06])
+    rows = spark.createDataFrame([(i, v.tolist(), "same") for i, v in enumerate(numbers)],
+                                 "vec_id long, embedding array<double>, label string")
+    units = numbers / np.linalg.norm(numbers, axis=1, keepdims=True)
+    want = (units @ units.T >= 0.98).sum(axis=1) - 1
+    found = {r.vec_id: r.n_links for r in forest.link_similar(rows, leaf=50, block=64, sample=160).collect()}
+    got = np.array([found[i] for i in range(len(numbers))])
+    assert (got <= want).all() and want.sum() > 5000 and got.sum() >= 0.97 * want.sum()
+
+    routed = rows.select("label", F.col("vec_id").alias("id"), F.col("embedding").alias("vector"),
+                         F.array(F.lit(0).cast("long")).alias("leaves"), F.lit(0).cast("long").alias("leaf"))
+    parted = forest.part_crowded_leaves(routed, 50, 0.98, 500)
+    assert parted.groupBy("leaf").count().agg(F.max("count")).first()[0] <= 4 * 50
+    assert parted.select("id").distinct().count() == len(numbers)
+    assert parted.where("NOT array_contains(leaves, leaf)").isEmpty()
+
+
+def test_vectors_of_different_lengths_are_refused(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0], 0), (2, [1.0, 2.0, 3.0], 0), (3, [1.0], 0)],
+                                 "vec_id long, embedding array<double>, label int").coalesce(1)
+    with pytest.raises(Exception, match="numbers in one column"):
+        forest.link_similar(rows).collect()
+
+
 def test_nearest_equal_all_products(vectors):
     rows = _usable()
     ids, numbers = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
