@@ -65,15 +65,18 @@ def _merge_tile(queries: dict, candidates: dict, heaps: list[list[tuple[float, i
     reach = np.linalg.norm(queries["vectors"], axis=1) + queries["errors"]
     bound = queries["errors"][:, None] * length + reach[:, None] * candidates["errors"]
     bound = bound * (1 + 1e-9) + 1e-6 * np.abs(about) + 1e-300
-    about[queries["ids"][:, None] == candidates["ids"]] = -np.inf
+    others = queries["ids"][:, None] != candidates["ids"]
+    about[~others] = -np.inf
     least = np.full(len(heaps), -np.inf)
     if about.shape[1] > k:
         least = np.partition(about - bound, -k, axis=1)[:, -k]
     least = np.maximum(least, [heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
-    rows, columns = np.nonzero((about + bound >= least[:, None]) & (about > -np.inf))
+    # Where products overflow, neither bound holds (NaN) and the candidate is computed.
+    rows, columns = np.nonzero(~(about + bound < least[:, None]) & others)
     for start in range(0, len(rows), 1 << 16):
         q, c = rows[start:start + (1 << 16)], columns[start:start + (1 << 16)]
         scores = np.einsum("ij,ij->i", queries["vectors"][q], candidates["vectors"][c])
+        scores[np.isnan(scores)] = -np.inf
         for row, score, vec_id in zip(q.tolist(), scores.tolist(), candidates["ids"][c].tolist()):
             if len(heaps[row]) < k:
                 heapq.heappush(heaps[row], (score, -vec_id))
@@ -111,21 +114,30 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20, block: in
     ``rows`` has ``vec_id`` and ``embedding``; ``is_query`` picks the queries.
     All candidates of a query are returned if there are fewer than ``k``; equal
     scores go by smaller ``vec_id``. Vectors that are null, zero or hold null or
-    non-finite components take no part. The result is exact.
+    non-finite components take no part; vectors of different lengths fail the
+    job. The result is exact. A product too large for a double is infinite, and
+    one whose terms overflow to both sides comes last, as minus infinity.
 
     Candidates are spread over shards of about ``shard`` rows, and each query
     block is sent once to every shard, so a task holds two blocks and the heaps
-    of one query block at a time.
+    of one query block at a time. With fewer shards than cores, the queries are
+    split into groups as well, each with a copy of the shards.
     """
     usable = usable_vectors(rows)
     shards = max(1, math.ceil(rows.count() / shard))
+    groups = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / shards)
     named = {side: [F.col(c).alias(f"{side}_{c}") for c in ("number", *_PARTS)] for side in "qc"}
     candidates = stored(_blocks(usable, block).select(F.pmod(F.xxhash64("number"), F.lit(shards)).alias("shard"), *named["c"]),
                         "vector-blocks")
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")
-    queries = stored(_blocks(usable.where(is_query).coalesce(shards), block).select(*named["q"]), "query-blocks")
-    tiles = queries.select(every, "*").join(candidates, "shard")
-    best = tiles.drop("shard").mapInArrow(_nearest_of_tiles(k), "query_id long, vec_id long, score double")
+
+    def each_of(count: int, name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias(name)
+
+    queries = stored(_blocks(usable.where(is_query).coalesce(shards), max(1, block // groups)).select(
+        F.pmod(F.xxhash64("number"), F.lit(groups)).alias("group"), *named["q"]), "query-blocks")
+    tiles = queries.select(each_of(shards, "shard"), "*").join(candidates.select(each_of(groups, "group"), "*"),
+                                                               ["shard", "group"])
+    best = tiles.drop("shard", "group").mapInArrow(_nearest_of_tiles(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

@@ -95,6 +95,28 @@ def test_nearest_equal_all_products(vectors):
     assert neighbours.nearest_neighbours(vectors.where("false"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("shard", [40, 100_000])
+def test_equal_products_go_by_smaller_id(spark, shard):
+    rng = np.random.default_rng(4)
+    numbers = {int(i): rng.integers(-3, 4, 4).tolist() for i in rng.permutation(300)}
+    numbers = {i: v for i, v in numbers.items() if any(v)}
+    rows = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in numbers.items()],
+                                 "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(rows, F.col("vec_id") % 20 == 0, k=15, block=16, shard=shard).collect()
+    want = set()
+    for query in (i for i in numbers if i % 20 == 0):
+        scored = sorted((-sum(a * b for a, b in zip(v, numbers[query])), i) for i, v in numbers.items() if i != query)
+        want |= {(query, rank, i, float(-s)) for rank, (s, i) in enumerate(scored[:15], 1)}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_products_beyond_doubles_are_ranked(spark):
+    rows = spark.createDataFrame([(0, [1e200, 1e200]), (1, [1e200, 1.0]), (2, [-1e200, 1.0]), (3, [1e200, -1e200]),
+                                  (4, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(rows, F.col("vec_id") == 0, k=4).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 4, 2, 3] and got[0].score == np.inf and got[1].score == 3e200
+
+
 def test_archive_round_trip(spark, scratch_dir):
     long = "<p>é\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n</p>" * 40
     pages = [(1, "http://a/1", long), (2, None, long), (3, "http://a/ 3\n", long), (4, "u", None), (5, "u", "short"),
