@@ -29,7 +29,8 @@ MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 _UNIT = re.compile(" *[^ ]+| +")
-_MEMORY = 1 << 18
+_MEMORY = 1 << 19
+_JOINED = 64
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -116,13 +117,18 @@ class PieceCodec:
             steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
         self.normalizer = normalizers.Sequence(steps) if steps else None
         self.by_word = not any(MARK in piece.lstrip(MARK) for piece, _, _ in self.model.pieces)
-        self.known: dict[str, list[int]] = {}
+        self.begins = np.array([piece.startswith(MARK) for piece, _, _ in self.model.pieces])
+        self.known: dict[str, bytes] = {}
         self.bytes = [b"" if kind == CONTROL else bytes([int(piece[3:5], 16)]) if kind == BYTE
                       else " \u2047 ".encode() if kind == UNKNOWN else piece.replace(MARK, " ").encode()
                       for piece, _, kind in self.model.pieces]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text, without start or end marks.
+        """The ids of each text, without start or end marks."""
+        return [np.frombuffer(ids, np.int32).tolist() for ids in self.packed(texts)]
+
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit numbers.
 
         Where no piece reaches across the beginning of a word, each different
         word is encoded once and remembered.
@@ -133,9 +139,27 @@ class PieceCodec:
         units = [_UNIT.findall(text.replace(MARK, " ")) if self.by_word else [text] * bool(text) for text in texts]
         if len(self.known) > _MEMORY:
             self.known.clear()
-        new = list({unit for row in units for unit in row if unit not in self.known})
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [list(itertools.chain.from_iterable(map(self.known.__getitem__, row))) for row in units]
+        self._learn(list(set().union(*units).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, row)) for row in units]
+
+    def _learn(self, units: list[str]) -> None:
+        """Encode new units. Words behind one blank are joined for that, and their ids parted where a piece begins with the mark."""
+        def encoded(texts: list[str]) -> list[np.ndarray]:
+            return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        alone = units
+        if self.by_word and self.model.kind == BPE:
+            words = [unit for unit in units if unit.rfind(" ") == 0 and len(unit) > 1]
+            alone = list(set(units).difference(words))
+            runs = [words[at:at + _JOINED] for at in range(0, len(words), _JOINED)]
+            for run, ids in zip(runs, encoded(["".join(run) for run in runs])):
+                cuts = [*(np.flatnonzero(self.begins[ids]) * 4).tolist(), ids.nbytes]
+                if len(cuts) == len(run) + 1:
+                    raw = ids.tobytes()
+                    self.known.update(zip(run, (raw[a:b] for a, b in itertools.pairwise(cuts))))
+                else:
+                    alone += run
+        self.known.update(zip(alone, (ids.tobytes() for ids in encoded(alone))))
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The text of each list of ids."""
@@ -166,17 +190,17 @@ def _coded(path: str | None, threads: int, check_every: int, return_texts: bool)
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         model = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
         rows = [text or "" for text in texts.to_pylist()]
-        lists, decoded, back, same = [], [], [], [None] * len(rows)
+        packed, decoded, back, same = [], [], [], [None] * len(rows)
         for at in range(0, len(rows), 1000):
-            ids = codec(model).encode(rows[at:at + 1000])
-            lists += [np.asarray(i, np.int32) for i in ids]
+            packed += codec(model).packed(rows[at:at + 1000])
+            ids = [np.frombuffer(raw, np.int32).tolist() for raw in packed[at:]]
             texts_back = codec(model).decode(ids)
             back += map(str.__eq__, texts_back, rows[at:at + 1000])
             decoded += texts_back if return_texts else [None] * len(ids)
             checked = slice(at, at + 1000, check_every)
             same[checked] = same_ids(model, rows[checked], ids[::check_every])
-        offsets = np.concatenate([[0], np.cumsum([len(i) for i in lists], dtype=np.int64)]).astype(np.int32)
-        flat = np.concatenate([np.empty(0, np.int32), *lists])
+        offsets = np.cumsum([0, *[len(raw) // 4 for raw in packed]]).astype(np.int32)
+        flat = np.frombuffer(b"".join(packed), np.int32)
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
                                            pa.array(decoded, pa.string()), pa.array(back, pa.bool_()),
                                            pa.array(same, pa.bool_())],
