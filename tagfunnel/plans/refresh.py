@@ -11,12 +11,15 @@ re-running after a stop finds the tables already finished and skips them.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import hashlib
 import json
+import operator
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +28,7 @@ from tagfunnel.plans import campaign as C
 from tagfunnel.plans import monthly as M
 from tagfunnel.sources.cleaning import clean_invoices, clean_leads, clean_sends
 from tagfunnel.sources.feeds import INVOICES, LEADS, SENDS, read_invoices, read_leads, read_sends
-from tagfunnel.sources.store import list_files, path_exists, read_text, write_text, list_files_all
+from tagfunnel.sources.store import _jvm_path, list_files, list_files_all, path_exists, read_text, write_text
 
 CLEANED_TABLES = ("sends_clean", "leads_clean", "invoices_clean")
 CAMPAIGN_TABLES = ("campaign_performance", "campaign_aging", "campaign_brand_mix", "conversion_curve",
@@ -83,12 +86,10 @@ class RunStore:
                     raise
         return self.read(run, name)
 
-    def adopt(self, run: str, name: str, folders: list[str]) -> DataFrame:
-        """Make ``name`` of the run the rows of finished sibling ``folders``, without copying them."""
+    def adopt(self, run: str, name: str, path: str) -> DataFrame:
+        """Make ``name`` of the run the finished rows under ``path``, which may be a pattern, without copying them."""
         if not self.done(run, name):
-            parent = folders[0].rsplit("/", 1)[0]
-            names = ",".join(folder.rsplit("/", 1)[-1] for folder in folders)
-            write_text(self.spark, self._marker(run, name), f"{parent}/{{{names}}}" if len(folders) > 1 else folders[0])
+            write_text(self.spark, self._marker(run, name), path)
         return self.read(run, name)
 
     def read(self, run: str, name: str) -> DataFrame:
@@ -298,50 +299,67 @@ def monthly_reports_refresh(spark: SparkSession, sends: DataFrame, leads: DataFr
 
 
 class FileLedger:
-    """Which feed files are loaded: one entry per load, written after its cleaned rows."""
+    """Which feed files are loaded and where their cleaned rows are: one entry per load, written after its rows."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def loads(self, feed: str) -> dict[str, dict[str, list[int]]]:
-        """Folder of cleaned rows -> the files in it (path -> size and modification time), for every load still in use.
+    def _entries(self, feed: str) -> list[dict[str, list]]:
+        return [json.loads(read_text(self.spark, path)) for path in list_files_all(self.spark, f"{self.root}/loaded/{feed}")]
+
+    def loads(self, feed: str) -> dict[str, list]:
+        """Path of each loaded file -> size, modification time and folder of its rows; the latest load of a file counts."""
+        return functools.reduce(operator.or_, self._entries(feed), {})
+
+    def rows(self, feed: str) -> str:
+        """The path pattern of all rows that count; it names single files only in loads of which a part was replaced."""
+        current, parts = {rows for _, _, rows in self.loads(feed).values()}, []
+        for entry in self._entries(feed):
+            stored = {rows for _, _, rows in entry.values()}
+            parts += sorted(stored & current) if stored - current else [f"{min(stored).split('/')[0]}/feed_file=*"]
+        if not parts:
+            raise FileNotFoundError(f"no files of {feed} were loaded")
+        return f"{self.root}/clean/{feed}/{{{','.join(parts)}}}"
+
+    def record(self, feed: str, files: dict[str, list]) -> None:
+        write_text(self.spark, f"{self.root}/loaded/{feed}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", json.dumps(files))
+
+
+def _file_digest(uri: Column) -> Column:
+    """A folder name for the rows of a file; local files are written with one slash or with three."""
+    return F.substring(F.sha2(F.regexp_replace(uri, "^file:/+", "/"), 256), 1, 32)
 
-        Entries of older ledgers hold the size alone; their files count as changed once and are loaded again.
-        """
-        entries = [json.loads(read_text(self.spark, path))
-                   for path in list_files_all(self.spark, f"{self.root}/ledger/{feed}")]
-        replaced = {folder for entry in entries for folder in entry["replaces"]}
-        return {e["folder"]: e["files"] for e in entries if e["folder"] not in replaced}
 
-    def record(self, feed: str, folder: str, files: dict[str, list[int]], replaces: list[str]) -> None:
-        write_text(self.spark, f"{self.root}/ledger/{feed}/{folder.rsplit('/', 1)[-1]}",
-                   json.dumps({"folder": folder, "files": files, "replaces": replaces}))
+def _store_by_file(spark: SparkSession, cleaned: DataFrame, files: list[str], target: str) -> dict[str, str]:
+    """Write the cleaned rows of ``files`` under ``target``, those of each file in a folder of its own; returns the folders."""
+    cleaned.withColumn("feed_file", _file_digest(F.input_file_name())).write.partitionBy("feed_file").parquet(target)
+    uris = spark.createDataFrame([(path, _jvm_path(spark, path)[1].toUri().toString()) for path in files], "path string, uri string")
+    folders = {r.path: f"feed_file={r.name}" for r in uris.select("path", _file_digest(F.col("uri")).alias("name")).collect()}
+    fs, written = _jvm_path(spark, target)
+    found = {st.getPath().getName() for st in fs.listStatus(written) if st.isDirectory()}
+    if found - set(folders.values()):
+        raise ValueError(f"{target}: rows that belong to none of the files read")
+    if set(folders.values()) - found:  # files without rows share a folder that holds the columns alone
+        cleaned.limit(0).write.parquet(f"{target}/feed_file=none")
+    return {path: name if name in found else "feed_file=none" for path, name in folders.items()}
 
 
-def load_new_files(spark: SparkSession, ledger: FileLedger, feed: str, folder: str, reader, cleaner) -> list[str]:
-    """Clean the feed files not loaded yet in one job; returns the folders holding all cleaned rows of the feed.
+def load_new_files(spark: SparkSession, ledger: FileLedger, feed: str, folder: str, reader, cleaner) -> str:
+    """Clean the feed files not loaded yet in one job; returns the path pattern of all cleaned rows of the feed.
 
-    A file is known by its path. One whose size or modification time has changed was written anew:
-    the load that holds its old rows is replaced by loading that load's files
-    again, which fails if one of them is gone, since its rows would be lost.
+    A file is known by its path. One whose size or modification time has
+    changed was written anew: it alone is loaded again, and its new rows take
+    the place of the old ones. The rows of a file that is gone stay.
     """
-    present = {path: [size, time] for path, size, time in list_files(spark, folder)}
-    loads = ledger.loads(feed)
-    outdated = [name for name, files in loads.items()
-                if any(present.get(path, state) != state for path, state in files.items())]
-    gone = sorted({path for name in outdated for path in loads[name]} - set(present))
-    if gone:
-        raise FileNotFoundError(f"{feed}: files to load again are missing: {gone}")
-    current = {name: files for name, files in loads.items() if name not in outdated}
-    loaded = {path for files in current.values() for path in files}
-    new = {path: state for path, state in present.items() if path not in loaded}
+    loaded = ledger.loads(feed)
+    new = {path: [size, changed] for path, size, changed in list_files(spark, folder)
+           if loaded.get(path, [])[:2] != [size, changed]}
     if new:
-        target = f"{ledger.root}/clean/{feed}/load-{uuid.uuid4().hex}"
-        cleaner(reader(spark, sorted(new))).write.parquet(target)
-        ledger.record(feed, target, new, outdated)
-        current[target] = new
-    return sorted(current)
+        load = f"load-{uuid.uuid4().hex}"
+        folders = _store_by_file(spark, cleaner(reader(spark, sorted(new))), sorted(new), f"{ledger.root}/clean/{feed}/{load}")
+        ledger.record(feed, {path: [*state, f"{load}/{folders[path]}"] for path, state in new.items()})
+    return ledger.rows(feed)
 
 
 def incremental_refresh(spark: SparkSession, sends_dir: str, leads_dir: str, invoices_dir: str,
@@ -350,19 +368,19 @@ def incremental_refresh(spark: SparkSession, sends_dir: str, leads_dir: str, inv
 
     The new files of a feed, in partition folders too, are cleaned in one job
     into a folder of their own and then recorded in the ledger together, so a
-    stop loses nothing and loads nothing twice. When any file is new, the
-    reports are rebuilt and published as a run whose cleaned tables are the
-    folders of all loads so far, in place; the result equals a full rebuild
-    over all files. With no new files the published tables stay as they are.
+    stop loses nothing and loads nothing twice. A file that was written anew
+    replaces its own rows only. When any file is new, the reports are rebuilt
+    and published as a run whose cleaned tables are the rows of all files so
+    far, in place; the result equals a full rebuild over all files. With no new files the published tables stay as they are.
     """
     as_of = as_of or _dt.date.today().isoformat()
     ledger, store = FileLedger(spark, root), RunStore(spark, root)
     feeds = {SENDS: (sends_dir, read_sends, clean_sends), LEADS: (leads_dir, read_leads, clean_leads),
              INVOICES: (invoices_dir, read_invoices, clean_invoices)}
-    folders = {feed: load_new_files(spark, ledger, feed, *source) for feed, source in feeds.items()}
-    run = "inc-" + hashlib.sha256(json.dumps([folders, str(as_of)]).encode()).hexdigest()[:24]
+    rows = {feed: load_new_files(spark, ledger, feed, *source) for feed, source in feeds.items()}
+    run = "inc-" + hashlib.sha256(json.dumps([rows, str(as_of)]).encode()).hexdigest()[:24]
     if store.current() != run:
-        build_reports(store, run, *[store.adopt(run, table, folders[feed])
+        build_reports(store, run, *[store.adopt(run, table, rows[feed])
                                     for table, feed in zip(CLEANED_TABLES, feeds)], as_of)
         store.publish(run)
     define_views(spark, store, run, ALL_TABLES, own_schema(root))

@@ -168,10 +168,26 @@ def test_changed_file_replaces_its_rows(spark, data_root, scratch_dir):
     assert changed["leads_clean"] == first["leads_clean"] // 2 + 10
     assert changed == dict(R.refresh_all_reports(spark, *feeds, f"{base}/full", "2024-07-15").collect())
 
-    os.remove(f"{feeds[1]}/part-0.parquet")
-    shutil.copyfile(f"{data_root}/sf0.001/{LEADS}.parquet", f"{feeds[1]}/part-1.parquet")
-    with pytest.raises(FileNotFoundError):
-        R.incremental_refresh(spark, *feeds, root, "2024-07-15")
+
+def test_only_the_changed_file_is_loaded_again(spark, tmp_path):
+    feed, ledger, read = tmp_path / "feed", R.FileLedger(spark, str(tmp_path / "state")), []
+    (feed / "day=1").mkdir(parents=True)
+
+    def load(**texts):
+        for name, text in texts.items():
+            (feed / "day=1" / f"{name} 1%.txt").write_text(text)
+        read.clear()
+        rows = R.load_new_files(spark, ledger, "words", str(feed), lambda s, paths: read.extend(paths) or s.read.text(paths),
+                                lambda df: df.select("value"))
+        return sorted(r.value for r in spark.read.parquet(rows).collect()), len(read)
+
+    assert load(none="") == ([], 1)
+    assert load(a="one", b="two\ntwo", c="three") == (["one", "three", "two", "two"], 3)
+    assert load() == (["one", "three", "two", "two"], 0)
+    (feed / "day=1" / "c 1%.txt").unlink()
+    assert load(b="second") == (["one", "second", "three"], 1)
+    assert load(b="") == (["one", "three"], 1)
+    assert load(none="four") == (["four", "one", "three"], 1)
 
 
 def test_file_corrected_at_the_same_size_is_loaded_again(spark, tmp_path):
@@ -180,5 +196,5 @@ def test_file_corrected_at_the_same_size_is_loaded_again(spark, tmp_path):
     for time, word in enumerate(["old", "new"], 1):
         (feed / "a.txt").write_text(word)
         os.utime(feed / "a.txt", (time, time))
-        folders = R.load_new_files(spark, ledger, "words", str(feed), lambda s, paths: s.read.text(paths), lambda df: df)
-        assert [r.value for r in spark.read.parquet(*folders).collect()] == [word]
+        rows = R.load_new_files(spark, ledger, "words", str(feed), lambda s, paths: s.read.text(paths), lambda df: df)
+        assert [r.value for r in spark.read.parquet(rows).collect()] == [word]
