@@ -13,6 +13,7 @@ import pytest
 
 from tagfunnel import jobs
 from tagfunnel.plans import audiences as A
+from tagfunnel.operators import walks as W
 from tagfunnel.plans import journeys as J
 from tagfunnel.plans.tags import campaign_tag_repair
 from tagfunnel.sources.cleaning import clean_sends
@@ -82,6 +83,21 @@ def test_visits_and_lost_revenue_equal_a_direct_solution(spark, monkeypatch):
         assert got[name[9:] or None] == pytest.approx((effect, 100 * effect), abs=1e-9)
 
 
+def test_visits_of_more_states_than_a_block_holds(spark):
+    rng = np.random.default_rng(2)
+    n = W.SIDE + 60
+    steps = {(i, j): 0.3 for i in range(n) for j in rng.integers(0, n, 3).tolist()}
+    chances = np.zeros((n, n))
+    for (i, j), v in steps.items():
+        chances[i, j] = v
+    visits = np.linalg.inv(np.eye(n) - chances)
+    rows = spark.createDataFrame([(f"{i:04d}", f"{j:04d}", v) for (i, j), v in steps.items()], "i string, j string, v double")
+    got = {(int(r.i), int(r.j)): r.v for r in W.expected_visits(rows, "0003", f"{n - 1:04d}").collect()}
+    wanted = {(i, j) for k in range(n) for i, j in ((3, k), (k, n - 1), (k, k)) if visits[i, j] > 1e-12}
+    assert set(got) == wanted
+    assert all(got[at] == pytest.approx(visits[at]) for at in wanted)
+
+
 def test_ways_of_persons_become_steps(spark):
     sends = clean_sends(spark.createDataFrame([(k, m, *[None] * 6, 1, 1, 1, 1) for k, m in (("a", "A"), ("b", "B"))], "UTM_Campaign_Name string, "
         "Master_Campaign_Name string, Month string, Business string, Channel string, Brand_Name string, Sent_Date string, Spend string, Sent long, "
