@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tagfunnel.functions import normalize_key
 
+VARIANT_TASKS = 64
+
 
 def deletion_variants(text: Column, deletions: int) -> Column:
     """The text and all that is left of it after removing up to ``deletions`` characters, each once."""
@@ -25,12 +27,15 @@ def close_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFra
     """(text, other, distance) of the texts of two tables at most ``max_distance`` edits apart; each holds ``text`` once.
 
     Two texts that few edits turn into each other have a variant in common after as many deletions, so an ordinary
-    join on the variants finds all candidates without comparing every text with every other.
+    join on the variants finds all candidates without comparing every text with every other. A text has hundreds of
+    variants, so few texts make many rows: they are dealt to ``VARIANT_TASKS`` tasks first, and neither side is
+    broadcast, which Spark would decide by the size of the texts alone.
     """
     def indexed(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.col("text").alias(name), F.explode(deletion_variants(F.col("text"), max_distance)).alias("variant"))
+        return df.repartition(VARIANT_TASKS, "text") \
+            .select(F.col("text").alias(name), F.explode(deletion_variants(F.col("text"), max_distance)).alias("variant"))
 
-    return indexed(left, "text").join(indexed(right, "other"), "variant").select("text", "other").distinct() \
+    return indexed(left, "text").join(indexed(right, "other").hint("merge"), "variant").select("text", "other").distinct() \
         .withColumn("distance", F.levenshtein("text", "other")).where(F.col("distance") <= max_distance)
 
 

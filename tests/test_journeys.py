@@ -15,7 +15,7 @@ from tagfunnel import jobs
 from tagfunnel.plans import audiences as A
 from tagfunnel.operators import walks as W
 from tagfunnel.plans import journeys as J
-from tagfunnel.plans.tags import campaign_tag_repair
+from tagfunnel.plans.tags import campaign_tag_repair, close_pairs
 from tagfunnel.sources.cleaning import clean_sends
 
 
@@ -58,6 +58,12 @@ def test_open_leads_count_while_they_are_watched(spark):
     assert got == {("Master", 2, 4, 1): pytest.approx(1 / 4), ("Master", 10, 2, 1): pytest.approx(1 - 3 / 4 / 2), (None, 1, 1, 1): 1.0}
 
 
+def test_variants_are_joined_without_a_broadcast(spark):
+    texts = spark.createDataFrame([("spring",), ("sprig",)], "text string")
+    plan = close_pairs(texts, texts, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_visits_and_lost_revenue_equal_a_direct_solution(spark, monkeypatch):
     """Removing a campaign from the matrix and solving again gives the same lost share."""
     names = ["start", "campaign", "campaign a", "campaign b", "campaign c"]
