@@ -23,7 +23,9 @@ from tagfunnel.llm.filters import HashFilter
 from tagfunnel.llm.tables import read_table, stored
 from tagfunnel.llm.words import column_words, mix
 
-SLICE_WORDS = 1 << 20
+SLICE_BYTES = 1 << 22
+SLICE_WORDS = 1 << 18
+HELD_PHRASES = 1 << 20
 HEAVY_SHARE = 1000
 PARTS = 1024
 RANK_PARTS = 256
@@ -46,9 +48,18 @@ def _pieces(docs: DataFrame) -> DataFrame:
                        F.regexp_replace("text", r"[.,;:!?\n-\r]+", " . ").alias("text")).where("text <> ''")
 
 
-def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, word, id, count) of each batch."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``SLICE_BYTES`` of text, so that a task's memory does not follow the size of a batch."""
     for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = (np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(ends)]):
+            yield batch.slice(start, end - start)
+
+
+def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, word, id, count) of each slice."""
+    for batch in _slices(batches):
         for lang in pc.unique(batch.column("lang")).to_pylist():
             texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang)).cast(pa.large_string())
             texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
@@ -108,7 +119,7 @@ def _counted_phrases(known, heavy, longest: int) -> Callable:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
+        for batch in _slices(batches):
             words, bounds = column_words(batch.column("text"), lower=True)
             langs = np.array([_id_of(lang) for lang in batch.column("lang").to_pylist()], np.uint64)
             stop = words == _STOP
@@ -120,10 +131,10 @@ def _counted_phrases(known, heavy, longest: int) -> Callable:
                 found = _merged(list(windows(words[at:end], linked[at:end - 1], SLICE_WORDS)) or [_NONE])
                 held.append(found)
                 size += len(found[0])
-                if size > 2 * SLICE_WORDS:
+                if size > HELD_PHRASES:
                     held = [_merged(held)]
                     size = len(held[0][0])
-                    if size > SLICE_WORDS:
+                    if size > HELD_PHRASES // 2:
                         yield _as_stripes(held[0])
                         held, size = [], 0
         if size:

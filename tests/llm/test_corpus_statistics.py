@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagfunnel.llm import collocations, mixing, whitening
@@ -60,7 +63,8 @@ def test_split_stripes_and_small_slices_count_the_same(spark, monkeypatch):
     everything = type("Known", (), {"value": staticmethod(lambda ids: np.ones(len(ids), bool))})
 
     def counted(step):
-        monkeypatch.setattr(collocations, "SLICE_WORDS", step)
+        for limit, size in (("SLICE_WORDS", step), ("HELD_PHRASES", 2 * step), ("SLICE_BYTES", 8 * step)):
+            monkeypatch.setattr(collocations, limit, size)
         clean = collocations._pieces(docs).toArrow().to_batches()
         found = Counter()
         for stripe in collocations._counted_phrases(everything, np.empty(0, np.uint64), 5)(iter(clean)):
@@ -71,6 +75,19 @@ def test_split_stripes_and_small_slices_count_the_same(spark, monkeypatch):
     assert batches and counted(7) == counted(1 << 20)
 
 
+def test_phrases_of_a_large_batch_are_counted_in_little_memory():
+    texts = [" ".join(f"{i:x}" for i in range(at, at + 10_000)) for at in range(0, 1_500_000, 10_000)]
+    batch = pa.record_batch([["en"] * len(texts), texts], ["lang", "text"])
+    everything = SimpleNamespace(value=lambda ids: np.ones(len(ids), bool))
+    tracemalloc.start()
+    try:
+        stripes = collocations._counted_phrases(everything, np.empty(0, np.uint64), 5)(iter([batch]))
+        assert sum(len(stripe.column("next").values) for stripe in stripes) == 3 * 1_500_000 - 150 * 9
+        assert tracemalloc.get_traced_memory()[1] < 350e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_collocations_of_nothing(spark):
     none = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(none).count() == 0
