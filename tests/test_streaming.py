@@ -95,3 +95,18 @@ def test_lead_state_merge_is_order_free(spark):
     want = [(1, "Qualified"), (2, "Open")]
     for df in (forward, backward, twice):
         assert _sorted(df, ["Lead_Id", "Lead_Status"]) == want
+
+
+def test_seen_ids_are_kept_on_disk(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing-{uuid.uuid4().hex[:8]}"
+    root = f"{scratch_dir}/streams-{uuid.uuid4().hex[:8]}"
+    os.makedirs(landing)
+    _land(spark, _messages(), landing, "a", 1_600_000_000_000)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    S.streaming_hourly_reads(spark, landing, root)
+    stored = {os.path.splitext(name)[1] for _, _, names in os.walk(f"{root}/checkpoints/hourly_reads/state")
+              for name in names if name[0].isdigit()}
+    # A store on disk writes snapshots of its files, one held in memory writes .delta files.
+    assert ".zip" in stored and ".delta" not in stored
+    assert spark.conf.get(provider, None) == before
