@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from tagfunnel.functions import normalize_key
 from tagfunnel.sources.feeds import MESSAGE_SCHEMA
 from tagfunnel.sources.store import TableStore
-from tagfunnel.streaming.pipelines import _batch_id, _committed_batches, _free_version, _run, _start, read_landing
+from tagfunnel.streaming.pipelines import (
+    _batch_id,
+    _committed_batches,
+    _free_version,
+    _run,
+    _start,
+    deal_by_message,
+    read_landing,
+)
 
 ALERTS = "utm_key string, alert_at timestamp_ntz, messages long, reads long, read_share double"
 
@@ -23,8 +31,9 @@ def low_read_alerts(spark: SparkSession, landing: str, root: str, wait_hours: in
 
     Every micro-batch stores the deadlines known so far with the time reached, the messages still in time, and the
     alerts of the deadlines passed since the batch before. All three are found again after a stop, so a repeated
-    batch changes nothing, and an alert is neither lost nor raised twice. The messages are grouped by id first, so
-    one very large campaign spreads over all tasks, and a batch reads only those logged since its due campaigns began.
+    batch changes nothing, and an alert is neither lost nor raised twice. The messages are dealt and grouped by id
+    first, so one very large campaign spreads over all tasks, and no task holds all messages of the files it reads. A
+    batch reads only those logged since its due campaigns began.
     """
     store = TableStore(spark, root)
 
@@ -54,8 +63,9 @@ def low_read_alerts(spark: SparkSession, landing: str, root: str, wait_hours: in
         deadlines = once("deadlines", version, found.unionByName(
             spark.range(1).select(F.lit(None).cast("string").alias("utm_key")), allowMissingColumns=True)
             .crossJoin(F.broadcast(clock)))
-        once("in_time", version, keyed.join(deadlines.select("utm_key", "alert_at"), "utm_key").where("Logged_At < alert_at")
-             .groupBy("utm_key", "message_id").agg(F.max("read").alias("read")))
+        in_time = keyed.join(deadlines.select("utm_key", "alert_at"), "utm_key").where("Logged_At < alert_at")
+        once("in_time", version, deal_by_message(in_time).groupBy("utm_key", "message_id").agg(F.max("read").alias("read"))
+             .hint("rebalance"))
         due = deadlines.where("alert_at <= now")
         if before:
             reached = spark.read.parquet(before[-1]).agg(F.max("now").alias("reached"))
@@ -65,7 +75,7 @@ def low_read_alerts(spark: SparkSession, landing: str, root: str, wait_hours: in
             alerts = spark.createDataFrame([], ALERTS)
         else:
             logged = [path for path in _committed_batches(store, "in_time", batch_id + 1) if _batch_id(path) >= first]
-            alerts = spark.read.parquet(*logged).join(due.select("utm_key", "alert_at"), "utm_key") \
+            alerts = deal_by_message(spark.read.parquet(*logged).join(due.select("utm_key", "alert_at"), "utm_key")) \
                 .groupBy("utm_key", "alert_at", "message_id").agg(F.max("read").alias("read")) \
                 .groupBy("utm_key", "alert_at").agg(F.count(F.lit(1)).alias("messages"), F.count_if("read").alias("reads")) \
                 .withColumn("read_share", F.col("reads") / F.col("messages")).where(F.col("read_share") < min_share)

@@ -12,6 +12,7 @@ from tagfunnel import streaming as S
 from tagfunnel.plans import messages as MS
 from tagfunnel.plans import quality as Q
 from tagfunnel.sources.feeds import MESSAGE_SCHEMA
+from tagfunnel.streaming import pipelines
 
 
 def _land(spark, rows, folder, name, mtime_ms):
@@ -110,3 +111,12 @@ def test_seen_ids_are_kept_on_disk(spark, scratch_dir):
     # A store on disk writes snapshots of its files, one held in memory writes .delta files.
     assert ".zip" in stored and ".delta" not in stored
     assert spark.conf.get(provider, None) == before
+
+
+def test_no_task_sorts_or_groups_whole_files(spark, scratch_dir):
+    path = f"{scratch_dir}/log-{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame(_messages(), MESSAGE_SCHEMA).write.parquet(path)
+    log = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    for df in (pipelines.deal_by_message(log).groupBy("message_id").count(),):
+        reading = df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[-1]
+        assert "Scan" in reading and "Sort" not in reading and "Aggregate" not in reading
