@@ -113,6 +113,26 @@ def test_seen_ids_are_kept_on_disk(spark, scratch_dir):
     assert spark.conf.get(provider, None) == before
 
 
+def test_reconciliation_counts_late_copies_once_and_keeps_other_days(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing-{uuid.uuid4().hex[:8]}"
+    root = f"{scratch_dir}/streams-{uuid.uuid4().hex[:8]}"
+    os.makedirs(landing)
+    rows = _messages()
+    t = dt.datetime
+    # Made up: message 3 was delivered and read after all, message 6 starts a new day.
+    rows += [(3, "b", "r3", "RCS", "q", "read", t(2024, 1, 1, 21), t(2024, 1, 5, 1), t(2024, 1, 5, 2), t(2024, 1, 5, 3)),
+             (6, "a", "r6", "RCS", "q", "sent", t(2024, 1, 6, 9), None, None, t(2024, 1, 6, 10))]
+    sends = spark.createDataFrame([("a", dt.date(2024, 1, 1), 10), ("c", dt.date(2024, 1, 3), None)],
+                                  "utm_key string, Sent_Date_clean date, Sent long")
+    for i, part in enumerate([rows[:3], rows[3:7], rows[4:5], rows[7:]]):
+        _land(spark, part, landing, f"part-{i}", 1_600_000_000_000 + i * 60_000)
+        got = S.streaming_send_log_reconciliation(spark, sends, landing, root)
+        want = MS.send_log_reconciliation(sends, spark.read.schema(MESSAGE_SCHEMA).parquet(landing))
+        assert _sorted(got, got.columns) == _sorted(want, got.columns)
+    # The messages seen so far are in stored tables, not in the memory of a running stream.
+    assert not any("state" in folders for _, folders, _ in os.walk(f"{root}/checkpoints"))
+
+
 def test_no_task_sorts_or_groups_whole_files(spark, scratch_dir):
     path = f"{scratch_dir}/log-{uuid.uuid4().hex[:8]}"
     spark.createDataFrame(_messages(), MESSAGE_SCHEMA).write.parquet(path)
