@@ -137,6 +137,6 @@ def test_no_task_sorts_or_groups_whole_files(spark, scratch_dir):
     path = f"{scratch_dir}/log-{uuid.uuid4().hex[:8]}"
     spark.createDataFrame(_messages(), MESSAGE_SCHEMA).write.parquet(path)
     log = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    for df in (pipelines.deal_by_message(log).groupBy("message_id").count(),):
+    for df in (pipelines.first_copies(log), pipelines.deal_by_message(log).groupBy("message_id").count()):
         reading = df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[-1]
         assert "Scan" in reading and "Sort" not in reading and "Aggregate" not in reading
